@@ -194,8 +194,7 @@ def conform_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfscope.operators import listings
-    return listings.normalize_listings(_t(spark, data_dir, "listings"))
+    return _listings_ops().normalize_listings(_t(spark, data_dir, "listings"))
 
 
 def insert_new_products(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
@@ -249,3 +248,78 @@ def products_due_latest(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     due = catalog.products_due_latest(_t(spark, data_dir, "products"), _t(spark, data_dir, "product_metrics"),
                                       as_of, limit)
     return due.select("id", "title", "platform", "category", "price", "created_at", "position")
+
+
+# ---------------------------------------------------------------- listings
+
+def _listings_ops():
+    from shelfscope.operators import listings
+    return listings
+
+
+def extract_sold_listings(spark: SparkSession, data_dir: str, limit: int | None = config.CARDS_PER_PAGE) -> DataFrame:
+    return _listings_ops().extract_sold_listings(_t(spark, data_dir, "captures"), limit)
+
+
+def extract_listing_cards(spark: SparkSession, data_dir: str, limit: int | None = config.CARDS_PER_PAGE) -> DataFrame:
+    return _listings_ops().extract_listing_cards(_t(spark, data_dir, "captures"), limit)
+
+
+def flatten_store_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Catalogue products of every fetched store catalogue; rejects are written to ``<out_dir>/rejects``."""
+    from shelfscope.sources import store_catalog
+    out = out_dir or workspace.new_run_dir(spark, "flatten_store_catalog")
+    rows, rejects = store_catalog.flatten_store_catalog(_t(spark, data_dir, "captures"), _t(spark, data_dir, "stores"))
+    rejects.write.mode("append").parquet(workspace.sub(out, "rejects"))
+    return rows
+
+
+def _page_cards(spark, data_dir, source):
+    from shelfscope.sources import pages
+    caps = _t(spark, data_dir, "captures")
+    return pages.page_cards(caps.where(F.col("source") == source) if source else caps)
+
+
+def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listings_ops().card_prices(_page_cards(spark, data_dir, None))
+
+
+def parse_sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listings_ops().card_sales(_page_cards(spark, data_dir, "ebay"))
+
+
+def parse_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listings_ops().card_ratings(_page_cards(spark, data_dir, "etsy"))
+
+
+def top_store_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listings_ops().top_store_products(_t(spark, data_dir, "stores"), _t(spark, data_dir, "captures"))
+
+
+def collect_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listing rows of all captured pages and catalogues, written to ``<out_dir>/listings``; rejects beside them."""
+    out = out_dir or workspace.new_run_dir(spark, "collect_listings")
+    rows, rejects = _listings_ops().collect_listings(_t(spark, data_dir, "captures"), _t(spark, data_dir, "stores"))
+    rejects.write.mode("append").parquet(workspace.sub(out, "rejects"))
+    return workspace.materialize(spark, rows, workspace.sub(out, "listings"))
+
+
+def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ops = _listings_ops()
+    rows, _ = ops.collect_listings(_t(spark, data_dir, "captures"), _t(spark, data_dir, "stores"))
+    return ops.union_listings(rows, _t(spark, data_dir, "listings"))
+
+
+def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listings_ops().collection_summary(union_listings(spark, data_dir),
+                                              _t(spark, data_dir, "research_sessions"))
+
+
+def search_plan(spark: SparkSession, data_dir: str, categories: list[str] | None = None) -> DataFrame:
+    return _listings_ops().search_plan(_t(spark, data_dir, "research_sessions"), categories)
+
+
+def search_urls(spark: SparkSession, data_dir: str, auction_base: str = config.AUCTION_SEARCH_BASE,
+                craft_base: str = config.CRAFT_SEARCH_BASE) -> DataFrame:
+    ops = _listings_ops()
+    return ops.search_urls(ops.search_plan(_t(spark, data_dir, "research_sessions")), auction_base, craft_base)
