@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope import config, schemas
+from shelfscope.functions import timeutil
 from shelfscope.operators import conform, ordering
 
 PRODUCT_COLUMNS = [f.name for f in schemas.PRODUCTS.fields]
@@ -20,8 +21,8 @@ RECORD_COLUMNS = [c for c in PRODUCT_COLUMNS if c not in ("id", "created_at", "u
 METRIC_COLUMNS = [f.name for f in schemas.PRODUCT_METRICS.fields]
 
 
-def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+def _ts(value: dt.datetime) -> Column:
+    return timeutil.ntz(value)
 
 
 def _days_before(as_of: dt.datetime, days: int):
@@ -55,10 +56,10 @@ def insert_new_products(products: DataFrame, conformed: DataFrame, as_of: dt.dat
     """New catalogue rows for accepted listing keys absent from ``products``; the first arrival wins.
 
     ``conformed`` is the output of :func:`conform.conform_listings`. Ids are
-    consecutive from max(id) + 1. Existing products never change.
+    consecutive from max(id) + 1, in key order. Existing products never change.
     """
     fresh = new_keys(conform.accepted(conformed), products)
-    numbered = ordering.assign_ids(fresh, ["title", "platform"], next_id(products))
+    numbered = ordering.number_ids(fresh, [F.col("title"), F.col("platform")], next_id(products))
     return numbered.select(
         "id", *RECORD_COLUMNS,
         _ts(as_of).alias("created_at"), _ts(as_of).alias("updated_at"))

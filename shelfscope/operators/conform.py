@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope import config, schemas
+from shelfscope.functions import timeutil
 
 
 def _too_long(limits: dict[str, int]) -> Column:
@@ -53,7 +54,7 @@ def conform_metrics(metrics: DataFrame, products: DataFrame, as_of: dt.datetime
     joined = metrics.join(ids, metrics["product_id"] == ids["_pid"], "left")
     reason = (F.when(F.col("product_id").isNotNull() & F.col("_known").isNull(), "orphan_product")
               .when(_too_long(config.METRICS_LENGTH_LIMITS), "too_long"))
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = timeutil.ntz(as_of)
     return joined.select(
         "id", "product_id",
         F.coalesce(F.col("date_analyzed"), F.to_date(now)).alias("date_analyzed"),

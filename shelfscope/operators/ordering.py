@@ -40,9 +40,21 @@ def assign_ids(df: DataFrame, key: list[str], base: DataFrame, buckets: int = 10
         "_bucket",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"),
-        F.lit(1).alias("_one"))
-    offsets = offsets.join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    )
+    offsets = with_scalars(offsets, base)
     local = hashed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)))
     out = local.join(F.broadcast(offsets), "_bucket")
     return out.withColumn(name, (F.col("next_id") + F.col("_off") + F.col("_local") - 1).cast("long")) \
         .drop("_bucket", "_local", "_off", "next_id")
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame to every row of ``df`` (the one row is broadcast)."""
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+
+
+def number_ids(df: DataFrame, order: list[Column], base: DataFrame, name: str = "id") -> DataFrame:
+    """Give every row a new id, consecutive from ``base``'s ``next_id`` in ``order`` (a total order)."""
+    numbered = with_scalars(number_rows(df, order, "_pos"), base)
+    return numbered.withColumn(name, (F.col("next_id") + F.col("_pos") - 1).cast("long")).drop("_pos", "next_id")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope import config
+from shelfscope.functions import timeutil
 
 METRIC_VALUE_COLUMNS = ["trend_score", "competition_level", "profit_potential", "market_demand",
                         "ai_recommendation", "opportunity_score"]
@@ -24,7 +25,7 @@ SCORED_COLUMNS = ["product_id", "title", "platform", "category", "price", "creat
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return timeutil.ntz(value)
 
 
 def _metric_side(metrics: DataFrame) -> DataFrame:

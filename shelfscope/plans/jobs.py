@@ -323,3 +323,112 @@ def search_urls(spark: SparkSession, data_dir: str, auction_base: str = config.A
                 craft_base: str = config.CRAFT_SEARCH_BASE) -> DataFrame:
     ops = _listings_ops()
     return ops.search_urls(ops.search_plan(_t(spark, data_dir, "research_sessions")), auction_base, craft_base)
+
+
+# ---------------------------------------------------------------- batches, alerts and runs
+
+def _research():
+    from shelfscope.plans import research
+    return research
+
+
+def _batch(spark, data_dir, as_of, limit):
+    p = _t(spark, data_dir, "products")
+    return _research().scored_batch(p, _t(spark, data_dir, "product_metrics"), _t(spark, data_dir, "responses"),
+                                    as_of, limit)
+
+
+def score_due_products(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                       limit: int | None = config.RESEARCH_BATCH_LIMIT, out_dir: str | None = None) -> DataFrame:
+    """Score the due batch; the upserted metrics table and the batch counts are written under ``out_dir``."""
+    out = out_dir or workspace.new_run_dir(spark, "score_due_products")
+    rows, _, _ = _research().score_due_products(
+        spark, _t(spark, data_dir, "products"), _t(spark, data_dir, "product_metrics"),
+        _t(spark, data_dir, "responses"), out, as_of, limit)
+    return rows
+
+
+def batch_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                  limit: int | None = config.DEFAULT_DUE_LIMIT) -> DataFrame:
+    return _research().batch_summary(_batch(spark, data_dir, as_of, limit))
+
+
+def batch_recommendations(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                          limit: int | None = config.DEFAULT_DUE_LIMIT) -> DataFrame:
+    return _research().batch_recommendations(_batch(spark, data_dir, as_of, limit))
+
+
+def opportunity_monitor(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """One monitoring poll; an alert payload is appended to ``<out_dir>/outbox`` only when there is an alert."""
+    from shelfscope.operators import alerts
+    out = out_dir or workspace.new_run_dir(spark, "opportunity_monitor")
+    alert = workspace.materialize(spark, alerts.opportunity_monitor(_scored(spark, data_dir), as_of),
+                                  workspace.sub(out, "alert"))
+    alerts.alert_outbox_rows(alert, as_of).write.mode("append").parquet(workspace.sub(out, "outbox"))
+    return alert
+
+
+def hourly_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfscope.operators import alerts
+    return alerts.hourly_alert_backfill(_t(spark, data_dir, "products"), _t(spark, data_dir, "product_metrics"))
+
+
+def run_notification(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                     as_of: dt.datetime = config.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The completion notice of run ``run_id`` (default: the newest); its JSON goes to ``<out_dir>/outbox``."""
+    r = _research()
+    t = r.Tables.load(spark, data_dir)
+    out = out_dir or workspace.new_run_dir(spark, "run_notification")
+    session = r.session_of(t.sessions, run_id)
+    union = r.run_union(t).join(session.select(F.col("id").alias("run_id")), "run_id", "left_semi")
+    summary = r.batch_summary(r.scored_batch(t.products, t.metrics, t.responses, as_of, config.RESEARCH_BATCH_LIMIT))
+    report = reports.market_report(reports.scored_products(t.products, t.metrics), as_of)
+    notice = workspace.materialize(spark, r.run_notification(session, union, summary, report, as_of),
+                                   workspace.sub(out, "notification"))
+    r.notification_outbox_rows(notice, as_of).write.mode("append").parquet(workspace.sub(out, "outbox"))
+    return notice
+
+
+def run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every run's record recomputed from the tables, written to ``<out_dir>/research_sessions``."""
+    r = _research()
+    t = r.Tables.load(spark, data_dir)
+    out = out_dir or workspace.new_run_dir(spark, "run_ledger")
+    ledger = r.run_ledger(t.sessions, r.run_union(t), t.products, t.metrics)
+    return workspace.materialize(spark, ledger, workspace.sub(out, "research_sessions"))
+
+
+def research_run(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                 as_of: dt.datetime = config.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """One research run end to end (default: the newest session); returns its ledger row."""
+    r = _research()
+    out = out_dir or workspace.new_run_dir(spark, "research_run")
+    return r.research_run(spark, r.Tables.load(spark, data_dir), out, run_id, as_of).ledger
+
+
+def scheduled_research(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    """The scheduled entry points due at ``as_of`` (daily, weekly, hourly), run and reported one row each."""
+    from shelfscope.plans import schedule
+    r = _research()
+    out = out_dir or workspace.new_run_dir(spark, "scheduled_research")
+    return schedule.run_due(spark, r.Tables.load(spark, data_dir), as_of, out)
+
+
+# ---------------------------------------------------------------- prompts
+
+def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, demand, recommendation and keyword prompts per product; the recommendation prompt carries the
+    product's signals as scored with no stored replies."""
+    from shelfscope.operators import enrichment
+    p = _t(spark, data_dir, "products")
+    empty = spark.createDataFrame([], _t(spark, data_dir, "responses").schema)
+    signals = scoring.analyze_products(p, empty).select(
+        "id", "trend_score", "competition_level", "profit_potential", "market_demand")
+    return enrichment.build_prompts(p, signals)
+
+
+def pending_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shelfscope.operators import enrichment
+    return enrichment.pending_prompts(_t(spark, data_dir, "products"), _t(spark, data_dir, "responses"))

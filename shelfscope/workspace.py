@@ -7,19 +7,27 @@ visible to all of them. Each job run takes a fresh sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; an error when none is set."""
+    """The shared checkpoint folder named by the session.
+
+    A session running in local mode with none set gets a fresh folder of its
+    own; on a cluster an unset folder is an error, since a machine-local
+    folder is not shared by the executors.
+    """
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write tables")
-    return path
+    if path:
+        return path
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscope-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir (a folder shared by all executors) before running jobs that write")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
