@@ -108,27 +108,32 @@ def _candidate_keys(groups: DataFrame) -> DataFrame:
         "tri", F.col("k.anycat").alias("anycat"), F.col("k.kcat").alias("kcat"), "norm", "ccat", "cplat", "w")
 
 
-def matched_groups(catalog: DataFrame, probe_rows: DataFrame) -> DataFrame:
+# Key terms are ASCII letters only, so there are at most 26**3 distinct term trigrams: the frequency
+# table has a proven size bound and is broadcast.
+MAX_TRIGRAMS = 26 ** 3
+
+
+def trigram_frequencies(keys: DataFrame) -> DataFrame:
+    """Number of candidate groups holding each trigram (at most ``MAX_TRIGRAMS`` rows)."""
+    return keys.where(F.col("anycat")).groupBy("tri").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Pairs of (probe group with terms, candidate group) that pass the title and category tests.
 
     Columns: ``terms_key``, ``pcat``, ``norm``, ``ccat``, ``cplat``, ``w``.
     """
-    keys = _candidate_keys(candidate_groups(catalog))
-    freq = keys.groupBy("tri", "anycat", "kcat").agg(F.count(F.lit(1)).alias("freq"))
-    groups = (probe_rows.where(F.size("terms") > 0)
-              .select("terms", "terms_key", "pcat").dropDuplicates(["terms_key", "pcat"]))
-    probe_tris = groups.select(
-        "terms_key", "pcat", "terms",
-        F.explode(_trigrams_of_runs(F.col("terms"))).alias("tri"),
-        (F.col("pcat") == "").alias("anycat"),
-        F.col("pcat").alias("kcat"),
-    )
-    rated = probe_tris.join(freq, ["tri", "anycat", "kcat"], "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
-    chosen = rated.groupBy("terms_key", "pcat").agg(
-        F.min(F.struct("freq", "tri", "anycat", "kcat", "terms")).alias("c"))
+    keys = _candidate_keys(groups if groups is not None else candidate_groups(catalog))
+    freq = F.broadcast(trigram_frequencies(keys))
+    probe_groups = (probe_rows.where(F.size("terms") > 0)
+                    .select("terms", "terms_key", "pcat").dropDuplicates(["terms_key", "pcat"]))
+    probe_tris = probe_groups.select(
+        "terms_key", "pcat", "terms", F.explode(_trigrams_of_runs(F.col("terms"))).alias("tri"))
+    rated = probe_tris.join(freq, "tri", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
+    chosen = rated.groupBy("terms_key", "pcat").agg(F.min(F.struct("freq", "tri", "terms")).alias("c"))
     chosen = chosen.select(
-        "terms_key", "pcat", F.col("c.tri").alias("tri"), F.col("c.anycat").alias("anycat"),
-        F.col("c.kcat").alias("kcat"), F.col("c.terms").alias("terms"))
+        "terms_key", "pcat", F.col("c.tri").alias("tri"), (F.col("pcat") == "").alias("anycat"),
+        F.col("pcat").alias("kcat"), F.col("c.terms").alias("terms"))
     joined = chosen.join(keys, ["tri", "anycat", "kcat"], "inner")
     return joined.where(holds_in_order(F.col("norm"), F.col("terms"))).select(
         "terms_key", "pcat", "norm", "ccat", "cplat", "w")
@@ -136,9 +141,9 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame) -> DataFrame:
 
 def _per_platform_counts(catalog: DataFrame, probe_rows: DataFrame) -> DataFrame:
     """Matching candidate counts per probe group and candidate platform: ``terms_key, pcat, cplat, w``."""
-    with_terms = (matched_groups(catalog, probe_rows)
-                  .groupBy("terms_key", "pcat", "cplat").agg(F.sum("w").alias("w")))
     groups = candidate_groups(catalog)
+    with_terms = (matched_groups(catalog, probe_rows, groups)
+                  .groupBy("terms_key", "pcat", "cplat").agg(F.sum("w").alias("w")))
     by_cat = (groups.where(F.col("ccat").isNotNull() & (F.col("ccat") != ""))
               .groupBy(F.col("ccat").alias("pcat"), "cplat").agg(F.sum("w").alias("w"))
               .select(F.lit("").alias("terms_key"), "pcat", "cplat", "w"))
@@ -152,21 +157,21 @@ def competitor_count(catalog: DataFrame, cap: int | None = config.DEFAULT_COMPET
     """Per probe product: number of competitors in ``catalog``, at most ``cap`` (None: no cap); 0 when none.
 
     ``probes_df`` defaults to the whole catalogue; pass a batch of products to
-    count only theirs against the whole catalogue.
+    count only theirs against the whole catalogue. Counts are summed per probe
+    group into a total and a small per-platform map, so each product needs a
+    single join to find its count.
     """
     probe_rows = probes(probes_df if probes_df is not None else catalog)
     per_plat = _per_platform_counts(catalog, probe_rows)
     totals = per_plat.groupBy("terms_key", "pcat").agg(
         F.sum("w").alias("total_all"),
-        F.sum(F.when(F.col("cplat").isNotNull(), F.col("w"))).alias("total_known"))
-    same = per_plat.where(F.col("cplat").isNotNull()).select(
-        "terms_key", "pcat", F.col("cplat").alias("pplat"), F.col("w").alias("same"))
-    counted = (probe_rows
-               .join(totals, ["terms_key", "pcat"], "left")
-               .join(same, ["terms_key", "pcat", "pplat"], "left"))
+        F.sum(F.when(F.col("cplat").isNotNull(), F.col("w"))).alias("total_known"),
+        F.map_from_entries(F.collect_list(F.when(F.col("cplat").isNotNull(), F.struct("cplat", "w")))).alias("by_plat"))
+    counted = probe_rows.join(totals, ["terms_key", "pcat"], "left")
+    same = F.coalesce(F.element_at(F.col("by_plat"), F.col("pplat")), F.lit(0))
     n = (F.when((F.col("terms_key") == "") & (F.col("pcat") == "") & (F.col("pplat") == ""), F.lit(0))
          .when(F.col("pplat") == "", F.coalesce(F.col("total_all"), F.lit(0)))
-         .otherwise(F.coalesce(F.col("total_known"), F.lit(0)) - F.coalesce(F.col("same"), F.lit(0))))
+         .otherwise(F.coalesce(F.col("total_known"), F.lit(0)) - F.when(F.col("by_plat").isNull(), F.lit(0)).otherwise(same)))
     if cap is not None:
         n = F.least(n, F.lit(cap))
     return counted.select("id", n.cast("bigint").alias("competitor_count"))

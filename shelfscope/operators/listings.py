@@ -26,35 +26,40 @@ def _cards(captures: DataFrame, cards: DataFrame | None) -> DataFrame:
     return cards if cards is not None else pages.page_cards(captures)
 
 
-def extract_sold_listings(captures: DataFrame, limit: int | None = config.CARDS_PER_PAGE,
-                          cards: DataFrame | None = None) -> DataFrame:
-    """Auction result cards as listing rows: the first ``limit`` cards per page, incomplete ones dropped."""
-    c = _cards(captures.where(F.col("source") == "ebay"), cards).where(F.col("source") == "ebay")
+def _page_rows(captures: DataFrame, source: str, limit: int | None, cards: DataFrame | None) -> DataFrame:
+    c = _cards(captures.where(F.col("source") == source), cards).where(F.col("source") == source)
     c = c.where(F.col("title_found") & F.col("price_found"))
     if limit is not None:
         c = c.where(F.col("position") <= limit)
-    info = _capture_info(captures.where(F.col("source") == "ebay"))
-    return c.drop("source").join(info, "capture_id").select(
-        "capture_id", "position", "run_id", "keyword", "category", "title", F.lit("eBay").alias("platform"),
-        text.parse_price(F.col("price_text")).alias("price"),
-        text.parse_sales_count(F.col("sold_text")).alias("sales_count"),
-        F.when(F.col("link_found"), F.col("href")).otherwise(F.lit("")).alias("product_url"))
+    return c.drop("source").join(_capture_info(captures), "capture_id")
+
+
+def sold_listing_columns() -> list[Column]:
+    """Auction card fields as listing columns (platform eBay)."""
+    return [F.lit("eBay").alias("platform"), text.parse_price(F.col("price_text")).alias("price"),
+            text.parse_sales_count(F.col("sold_text")).alias("sales_count"),
+            F.when(F.col("link_found"), F.col("href")).otherwise(F.lit("")).alias("product_url")]
+
+
+def listing_card_columns() -> list[Column]:
+    """Craft-market card fields as listing columns (platform Etsy)."""
+    return [F.lit("Etsy").alias("platform"), text.parse_price(F.col("price_text")).alias("price"),
+            text.parse_rating(F.col("rating_label")).alias("rating"),
+            F.lit(None).cast("int").alias("review_count"), F.col("href").alias("product_url")]
+
+
+def extract_sold_listings(captures: DataFrame, limit: int | None = config.CARDS_PER_PAGE,
+                          cards: DataFrame | None = None) -> DataFrame:
+    """Auction result cards as listing rows: the first ``limit`` cards per page, incomplete ones dropped."""
+    rows = _page_rows(captures, "ebay", limit, cards)
+    return rows.select("capture_id", "position", "run_id", "keyword", "category", "title", *sold_listing_columns())
 
 
 def extract_listing_cards(captures: DataFrame, limit: int | None = config.CARDS_PER_PAGE,
                           cards: DataFrame | None = None) -> DataFrame:
     """Craft-market cards as listing rows: the first ``limit`` cards per page, incomplete ones dropped."""
-    c = _cards(captures.where(F.col("source") == "etsy"), cards).where(F.col("source") == "etsy")
-    c = c.where(F.col("title_found") & F.col("price_found"))
-    if limit is not None:
-        c = c.where(F.col("position") <= limit)
-    info = _capture_info(captures.where(F.col("source") == "etsy"))
-    return c.drop("source").join(info, "capture_id").select(
-        "capture_id", "position", "run_id", "keyword", "category", "title", F.lit("Etsy").alias("platform"),
-        text.parse_price(F.col("price_text")).alias("price"),
-        text.parse_rating(F.col("rating_label")).alias("rating"),
-        F.lit(None).cast("int").alias("review_count"),
-        F.col("href").alias("product_url"))
+    rows = _page_rows(captures, "etsy", limit, cards)
+    return rows.select("capture_id", "position", "run_id", "keyword", "category", "title", *listing_card_columns())
 
 
 def card_prices(cards: DataFrame) -> DataFrame:
@@ -99,23 +104,30 @@ def collect_listings(captures: DataFrame, stores: DataFrame, limit: int = config
     """
     fetched = captures.where((F.col("status") == 200) & F.col("body").isNotNull())
     cards = cards if cards is not None else pages.page_cards(fetched)
-    sold = extract_sold_listings(fetched, limit, cards)
-    craft = extract_listing_cards(fetched, limit, cards)
+    kept = cards.where(F.col("title_found") & F.col("price_found") & (F.col("position") <= limit))
+    info = fetched.select("capture_id", "run_id", "keyword", "category")
+    page_rows = kept.join(info, "capture_id")
+    is_sold = F.col("source") == "ebay"
+    sold, craft = sold_listing_columns(), listing_card_columns()
+    page_rows = page_rows.select(
+        "capture_id", "position", "run_id", "source", "keyword", "category", "title",
+        F.when(is_sold, F.lit("eBay")).otherwise(F.lit("Etsy")).alias("platform"),
+        text.parse_price(F.col("price_text")).alias("price"),
+        F.lit(config.DEFAULT_CURRENCY).alias("currency"),
+        F.when(is_sold, sold[2]).alias("sales_count"),
+        F.when(~is_sold, craft[2]).alias("rating"),
+        F.lit(None).cast("int").alias("review_count"),
+        F.when(is_sold, sold[3]).otherwise(craft[4]).alias("product_url"),
+        F.lit(None).cast("string").alias("description"),
+        F.lit(None).cast("array<string>").alias("tags"))
     store_rows, rejects = store_catalog.flatten_store_catalog(fetched, stores)
     chosen = top_store_products(stores, captures).select("capture_id")
-    store_rows = store_rows.join(chosen, "capture_id", "left_semi")
-
-    def shape(df: DataFrame, source: str, platform_cols: dict) -> DataFrame:
-        cols = {
-            "source": F.lit(source), "currency": F.lit(config.DEFAULT_CURRENCY),
-            "sales_count": F.lit(None).cast("int"), "rating": F.lit(None).cast("double"),
-            "review_count": F.lit(None).cast("int"), "description": F.lit(None).cast("string"),
-            "tags": F.lit(None).cast("array<string>"), **platform_cols}
-        return df.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in COLLECTED_COLUMNS])
-
-    rows = (shape(sold, "ebay", {"sales_count": F.col("sales_count")})
-            .unionByName(shape(craft, "etsy", {"rating": F.col("rating")}))
-            .unionByName(shape(store_rows, "shopify", {"description": F.col("description"), "tags": F.col("tags")})))
+    store_rows = store_rows.join(chosen, "capture_id", "left_semi").select(
+        "capture_id", "position", "run_id", F.lit("shopify").alias("source"), "keyword", "category", "title",
+        "platform", "price", F.lit(config.DEFAULT_CURRENCY).alias("currency"), F.lit(None).cast("int").alias("sales_count"),
+        F.lit(None).cast("double").alias("rating"), F.lit(None).cast("int").alias("review_count"), "product_url",
+        "description", "tags")
+    rows = page_rows.unionByName(store_rows)
     return rows, rejects
 
 

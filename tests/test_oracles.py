@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns exactly the rows the SQL states, at the sf0.01 sample."""
+"""Every query with reference SQL returns exactly the rows the SQL states, on the sf0.01 sample and on the
+sample of odd rows (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
@@ -10,15 +11,18 @@ from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 NAMES = [n for n in oracles.names() if hasattr(jobs, n)]
 
 
-@pytest.fixture(scope="module")
-def con(sf_mid):
-    return duck(sf_mid)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_root):
+    import os
+    path = os.path.join(data_root, request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf_mid, con, name):
+def test_matches_reference_sql(spark, sample, name):
+    path, con = sample
     names, expected = rows_of_duck(con, oracles.sql(name))
-    df = getattr(jobs, name)(spark, sf_mid)
+    df = getattr(jobs, name)(spark, path)
     assert sorted(df.columns) == sorted(names)
     got = rows_of_spark(df, names)
     missing, extra = diff(expected, got)
