@@ -27,27 +27,6 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", part
         .drop("_part", "_local", "_off")
 
 
-def assign_ids(df: DataFrame, key: list[str], base: DataFrame, buckets: int = 1024, name: str = "id") -> DataFrame:
-    """Give every row of ``df`` (unique on ``key``) a new id, consecutive from ``base``'s ``next_id``.
-
-    Rows are spread over hash buckets; each bucket is numbered on its own and
-    shifted by the bucket sizes before it. ``base`` is a one-row frame with
-    column ``next_id``; which row gets which id is not specified.
-    """
-    hashed = df.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-    sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    offsets = with_scalars(offsets, base)
-    local = hashed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)))
-    out = local.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, (F.col("next_id") + F.col("_off") + F.col("_local") - 1).cast("long")) \
-        .drop("_bucket", "_local", "_off", "next_id")
-
-
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``df`` (the one row is broadcast)."""
     return (df.withColumn("_one", F.lit(1))
