@@ -32,6 +32,19 @@ def latest_replies(responses: DataFrame, task: str) -> DataFrame:
     return best.select("product_id", F.col("r.prompt_hash").alias("prompt_hash"), F.col("r.response").alias("response"))
 
 
+def reply_columns(responses: DataFrame, tasks=("trend", "demand", "recommendation")) -> DataFrame:
+    """One row per product with the reply text used for each task: ``product_id, <task>_reply``.
+
+    A single pass over the replies: one partial aggregate keeps, per product
+    and task, the newest successful reply (ties to the greater hash).
+    """
+    ok = responses.where(F.col("task").isin(*tasks) & F.col("response").isNotNull() & F.col("error").isNull())
+    aggs = [F.max(F.when(F.col("task") == t, F.struct("answered_at", "prompt_hash", "response"))).alias(t)
+            for t in tasks]
+    best = ok.groupBy("product_id").agg(*aggs)
+    return best.select("product_id", *[F.col(f"{t}.response").alias(f"{t}_reply") for t in tasks])
+
+
 def _reply_score_exact(reply: Column) -> Column:
     """``extract_score`` as an exact decimal: the captured digits, clamped to 1-10, or 5."""
     digits = text.first_pattern_match(reply, text.SCORE_PATTERNS)
@@ -45,15 +58,26 @@ def _reply_score_exact(reply: Column) -> Column:
     )
 
 
+def trend_expr(reply: Column) -> Column:
+    """Trend score (exact decimal) from a trend reply; 5 without one."""
+    return F.when(reply.isNull(), _dec(config.DEFAULT_REPLY_SCORE)).otherwise(_reply_score_exact(reply))
+
+
+def demand_expr(reply: Column) -> Column:
+    """Demand score (exact decimal) from a demand reply plus sales and review boosts, clamped to 1-10."""
+    base = F.when(reply.isNull(), _dec(config.DEFAULT_REPLY_SCORE)).otherwise(_reply_score_exact(reply))
+    boosted = _boost(base, F.col("sales_count"), config.DEMAND_SALES_BOOSTS)
+    bound, extra = config.DEMAND_REVIEW_BOOST
+    boosted = F.when(F.col("review_count") > bound, boosted + _dec(extra)).otherwise(boosted)
+    return F.least(_dec(10), F.greatest(_dec(1), boosted)).cast(EXACT)
+
+
 def with_trend(products: DataFrame, responses: DataFrame) -> DataFrame:
     """Adds ``trend_exact`` (decimal) and ``explanation`` from each product's latest trend reply."""
     replies = latest_replies(responses, "trend").select(
         F.col("product_id").alias("_tid"), F.col("response").alias("explanation"))
     joined = products.join(replies, products["id"] == replies["_tid"], "left").drop("_tid")
-    return joined.withColumn(
-        "trend_exact",
-        F.when(F.col("explanation").isNull(), _dec(config.DEFAULT_REPLY_SCORE)).otherwise(_reply_score_exact(F.col("explanation"))),
-    )
+    return joined.withColumn("trend_exact", trend_expr(F.col("explanation")))
 
 
 def trend_score(products: DataFrame, responses: DataFrame) -> DataFrame:
@@ -74,12 +98,7 @@ def with_demand(products: DataFrame, responses: DataFrame) -> DataFrame:
     """Adds ``demand_exact``: the demand reply's score plus sales and review boosts, clamped to 1-10."""
     replies = latest_replies(responses, "demand").select(F.col("product_id").alias("_did"), F.col("response").alias("_demand_reply"))
     joined = products.join(replies, products["id"] == replies["_did"], "left").drop("_did")
-    base = F.when(F.col("_demand_reply").isNull(), _dec(config.DEFAULT_REPLY_SCORE)).otherwise(_reply_score_exact(F.col("_demand_reply")))
-    boosted = _boost(base, F.col("sales_count"), config.DEMAND_SALES_BOOSTS)
-    bound, extra = config.DEMAND_REVIEW_BOOST
-    boosted = F.when(F.col("review_count") > bound, boosted + _dec(extra)).otherwise(boosted)
-    clamped = F.least(_dec(10), F.greatest(_dec(1), boosted))
-    return joined.withColumn("demand_exact", clamped.cast(EXACT)).drop("_demand_reply")
+    return joined.withColumn("demand_exact", demand_expr(F.col("_demand_reply"))).drop("_demand_reply")
 
 
 def market_demand(products: DataFrame, responses: DataFrame) -> DataFrame:
@@ -144,22 +163,25 @@ def analyze(products: DataFrame, responses: DataFrame, catalog: DataFrame | None
     """Full analysis of ``products``: all signals, exact, plus the overall score.
 
     Competitors are counted against ``catalog`` (default: ``products`` itself),
-    so a small batch is still compared with the whole catalogue.
+    so a small batch is still compared with the whole catalogue. The three
+    replies come from one aggregate over ``responses``; the product rows meet
+    them and the competition levels in two joins.
     Returns the product columns plus ``trend_exact``, ``explanation``,
     ``profit_score_exact``, ``demand_exact``, ``competitor_count``,
     ``competition_level``, ``competition_score``, ``competition_points``,
     ``ai_recommendation`` and ``opportunity_score``.
     """
-    base = products
-    levels = competition.competition_level(catalog if catalog is not None else products, cap=cap, probes=base)
+    levels = competition.competition_level(catalog if catalog is not None else products, cap=cap, probes=products)
     levels = levels.withColumnRenamed("id", "_cid")
-    scored = with_trend(base, responses)
-    scored = with_demand(scored, responses)
+    replies = reply_columns(responses).withColumnRenamed("product_id", "_rid")
+    scored = products.join(replies, products["id"] == replies["_rid"], "left").drop("_rid")
+    scored = (scored.withColumn("trend_exact", trend_expr(F.col("trend_reply")))
+              .withColumn("explanation", F.col("trend_reply"))
+              .withColumn("demand_exact", demand_expr(F.col("demand_reply")))
+              .withColumn("ai_recommendation", F.col("recommendation_reply"))
+              .drop("trend_reply", "demand_reply", "recommendation_reply"))
     scored = with_profit(scored)
     scored = scored.join(levels, scored["id"] == levels["_cid"], "left").drop("_cid")
-    advice = latest_replies(responses, "recommendation").select(
-        F.col("product_id").alias("_rid"), F.col("response").alias("ai_recommendation"))
-    scored = scored.join(advice, scored["id"] == advice["_rid"], "left").drop("_rid")
     return scored.withColumn(
         "opportunity_score",
         opportunity_expr(F.col("trend_exact"), F.col("profit_score_exact"), F.col("demand_exact"), F.col("competition_points")),

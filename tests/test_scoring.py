@@ -82,3 +82,25 @@ def test_analysis_row_shape(spark):
     assert rows[1].trend_score == Decimal("8.00") and rows[1].ai_recommendation == "Buy it."
     assert rows[1].keyword_difficulty == Decimal("0.00") and rows[1].risk_factors == []
     assert rows[1].competition_level == "Low" and rows[2].trend_score == Decimal("5.00")
+
+
+def test_analysis_matches_component_queries(spark, sf_mid):
+    from shelfscope.sources.tables import read_table
+    p, r = read_table(spark, sf_mid, "products"), read_table(spark, sf_mid, "responses")
+    full = {x.id: x for x in scoring.analyze_products(p, r).collect()}
+    trend = {x.id: x.trend_score for x in scoring.trend_score(p, r).collect()}
+    demand = {x.id: x.market_demand for x in scoring.market_demand(p, r).collect()}
+    profit = {x.id: x.profit_score for x in scoring.profit_potential(p).collect()}
+    levels = {x.id: x for x in competition.competition_level(p).collect()}
+    advice = {x.id: x.ai_recommendation for x in scoring.recommendations(p, r).collect()}
+    assert len(full) == p.count()
+    for i, row in full.items():
+        assert row.trend_score == Decimal(str(round(trend[i] + 1e-12, 2))).quantize(Decimal("0.01"))
+        assert float(row.market_demand) == pytest.approx(demand[i], abs=0.005)
+        assert float(row.profit_potential) == profit[i]
+        assert row.competition_level == levels[i].competition_level
+        assert row.ai_recommendation == advice[i]
+        pts = levels[i].competition_points
+        exact = (Decimal(str(trend[i])) * Decimal("0.25") + Decimal(str(profit[i])) * Decimal("0.30")
+                 + Decimal(str(demand[i])) * Decimal("0.30") + Decimal(pts) * Decimal("0.15"))
+        assert row.opportunity_score == exact.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
