@@ -21,6 +21,7 @@ an equi-join with no nested loop and no pair output on the counting path:
    of its trigrams (under its own category and under "any category"). The
    equi-join on that key loses nothing; the ordered-substring test then runs on
    the few candidates left.
+   Only candidate keys under some group's chosen trigram are shuffled.
 4. Probes without terms need no title test and are answered from per-category
    and per-platform totals.
 5. The platform test is applied last: counts are kept per candidate platform,
@@ -134,7 +135,10 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame
     chosen = chosen.select(
         "terms_key", "pcat", F.col("c.tri").alias("tri"), (F.col("pcat") == "").alias("anycat"),
         F.col("pcat").alias("kcat"), F.col("c.terms").alias("terms"))
-    joined = chosen.join(keys, ["tri", "anycat", "kcat"], "inner")
+    # Only trigrams some probe group chose can match; that set is bounded by 26**3 rows and is broadcast,
+    # so candidate keys under every other trigram are dropped before the shuffle.
+    needed = keys.join(F.broadcast(chosen.select("tri").distinct()), "tri", "left_semi")
+    joined = chosen.join(needed, ["tri", "anycat", "kcat"], "inner")
     return joined.where(holds_in_order(F.col("norm"), F.col("terms"))).select(
         "terms_key", "pcat", "norm", "ccat", "cplat", "w")
 

@@ -365,7 +365,8 @@ def opportunity_monitor(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     out = out_dir or workspace.new_run_dir(spark, "opportunity_monitor")
     alert = workspace.materialize(spark, alerts.opportunity_monitor(_scored(spark, data_dir), as_of),
                                   workspace.sub(out, "alert"))
-    alerts.alert_outbox_rows(alert, as_of).write.mode("append").parquet(workspace.sub(out, "outbox"))
+    if not alert.isEmpty():
+        alerts.alert_outbox_rows(alert, as_of).write.mode("append").parquet(workspace.sub(out, "outbox"))
     return alert
 
 

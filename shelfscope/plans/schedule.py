@@ -89,7 +89,8 @@ def run_due(spark: SparkSession, t: research.Tables, as_of: dt.datetime, out_dir
             alert = workspace.materialize(
                 spark, alerts.opportunity_monitor(reports.scored_products(t.products, t.metrics), as_of),
                 workspace.sub(sub, "alert"))
-            alerts.alert_outbox_rows(alert, as_of).write.mode("append").parquet(workspace.sub(sub, "outbox"))
+            if not alert.isEmpty():
+                alerts.alert_outbox_rows(alert, as_of).write.mode("append").parquet(workspace.sub(sub, "outbox"))
             counted = alert.agg(F.count(F.lit(1)).cast("int").alias("alerts_sent"))
             results.append(counted.select(
                 F.lit(entry).alias("entry"), timeutil.ntz(as_of).alias("run_at"), F.lit(None).cast("long").alias("run_id"),
