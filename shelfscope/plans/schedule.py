@@ -67,7 +67,8 @@ def preset_captures(t: research.Tables, session: DataFrame, categories: list[str
 
 def run_preset(spark: SparkSession, t: research.Tables, entry: str, keywords: list[str], categories: list[str],
                as_of: dt.datetime, out_dir: str) -> DataFrame:
-    session = workspace.materialize(spark, preset_session(t.sessions, keywords, as_of), workspace.sub(out_dir, "session"))
+    session = workspace.materialize(spark, preset_session(t.sessions, keywords, as_of),
+                                  workspace.sub(out_dir, "preset_session"))
     caps = preset_captures(t, session, categories)
     run_tables = research.Tables(t.products, t.metrics, t.responses, t.listings.limit(0), caps, t.stores,
                                  t.sessions.unionByName(session))
