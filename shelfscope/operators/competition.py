@@ -27,8 +27,10 @@ an equi-join with no nested loop and no pair output on the counting path:
 5. The platform test is applied last: counts are kept per candidate platform,
    and a probe's count is the total minus its own platform's share.
 
-Skewed keys (a popular trigram, category or title shape) are split at run time
-by adaptive execution; the collapsed groups keep the join inputs small.
+A trigram held by many candidates is split into salt buckets sized from the
+trigram frequencies, so a popular product type spreads over many tasks;
+other skewed keys (a category, a title shape) are split at run time by
+adaptive execution, and the collapsed groups keep every join input small.
 """
 
 from __future__ import annotations
@@ -45,28 +47,27 @@ def letters_only(title: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(title), "[^a-z]+", " "))
 
 
-def _trigrams_of_runs(runs: Column) -> Column:
-    """Distinct 3-letter substrings of every run of three or more letters."""
-    long_runs = F.filter(runs, lambda r: F.length(r) >= 3)
-    grams = F.transform(
-        long_runs,
-        lambda r: F.transform(F.sequence(F.lit(1), F.length(r) - 2), lambda i: F.substring(r, i, 3)),
-    )
-    return F.array_distinct(F.flatten(grams))
+def trigrams(runs: Column) -> Column:
+    """Distinct 3-letter substrings of a string of lower-case letter runs (none spanning a non-letter).
+
+    A zero-width look-ahead matches at every position followed by three
+    letters, so one regular expression yields all overlapping trigrams.
+    """
+    return F.array_distinct(F.regexp_extract_all(runs, F.lit("(?=([a-z]{3}))"), 1))
 
 
-def holds_in_order(title: Column, terms: Column, max_terms: int = config.MAX_KEY_TERMS) -> Column:
+def holds_in_order(title: Column, terms: Column) -> Column:
     """Whether ``title`` contains ``terms`` in order as non-overlapping substrings.
 
-    Greedy leftmost matching decides an ordered substring test exactly; the
-    chain of ``locate`` calls stays inside generated code.
+    Greedy leftmost matching decides an ordered substring test exactly: fold
+    over the terms, keeping the position after the last match (0 once a term
+    is missing). The fold keeps the expression small however many terms there
+    are, so the surrounding stage still compiles to generated code.
     """
-    pos = F.lit(1)
-    for i in range(max_terms):
-        term = F.get(terms, i)
-        found = _locate(term, title, pos)
-        pos = F.when(term.isNull(), pos).when(found == 0, F.lit(0)).otherwise(found + F.length(term))
-    return pos > 0
+    def step(pos, term):
+        hit = _locate(term, title, pos)
+        return F.when(hit == 0, F.lit(0)).otherwise(hit + F.length(term))
+    return F.aggregate(terms, F.lit(1), step) > 0
 
 
 def _locate(substr: Column, s: Column, start: Column) -> Column:
@@ -95,10 +96,16 @@ def candidate_groups(catalog: DataFrame) -> DataFrame:
 
 
 def _candidate_keys(groups: DataFrame) -> DataFrame:
-    """Each candidate group once per (trigram, category key): its own category and 'any category'."""
-    keyed = groups.select(
+    """Each candidate group once per (trigram, category key): its own category and 'any category'.
+
+    The groups are first spread evenly over the shuffle partitions: the
+    explosion is CPU-bound, and the groups are already de-duplicated, so this
+    small shuffle lets every core share it.
+    """
+    n = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = groups.repartition(n).select(
         "norm", "ccat", "cplat", "w",
-        F.explode(_trigrams_of_runs(F.split(F.col("norm"), " "))).alias("tri"),
+        F.explode(trigrams(F.col("norm"))).alias("tri"),
         F.explode(F.array(
             F.struct(F.lit(True).alias("anycat"), F.lit("").alias("kcat")),
             F.when((F.col("ccat").isNotNull()) & (F.col("ccat") != ""),
@@ -112,6 +119,9 @@ def _candidate_keys(groups: DataFrame) -> DataFrame:
 # Key terms are ASCII letters only, so there are at most 26**3 distinct term trigrams: the frequency
 # table has a proven size bound and is broadcast.
 MAX_TRIGRAMS = 26 ** 3
+# Candidate groups per salt bucket of a trigram block, and the most buckets one block is split into.
+SALT_TARGET = 500
+MAX_SALT = 256
 
 
 def trigram_frequencies(keys: DataFrame) -> DataFrame:
@@ -129,7 +139,7 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame
     probe_groups = (probe_rows.where(F.size("terms") > 0)
                     .select("terms", "terms_key", "pcat").dropDuplicates(["terms_key", "pcat"]))
     probe_tris = probe_groups.select(
-        "terms_key", "pcat", "terms", F.explode(_trigrams_of_runs(F.col("terms"))).alias("tri"))
+        "terms_key", "pcat", "terms", F.explode(trigrams(F.col("terms_key"))).alias("tri"))
     rated = probe_tris.join(freq, "tri", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
     chosen = rated.groupBy("terms_key", "pcat").agg(F.min(F.struct("freq", "tri", "terms")).alias("c"))
     chosen = chosen.select(
@@ -138,7 +148,17 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame
     # Only trigrams some probe group chose can match; that set is bounded by 26**3 rows and is broadcast,
     # so candidate keys under every other trigram are dropped before the shuffle.
     needed = keys.join(F.broadcast(chosen.select("tri").distinct()), "tri", "left_semi")
-    joined = chosen.join(needed, ["tri", "anycat", "kcat"], "inner")
+    # A hot trigram is split over several salt buckets: each candidate group goes to one bucket, each probe
+    # group to all of them, so no task holds a hot key's whole block.
+    salts = freq.select("tri", F.least(F.lit(MAX_SALT), F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_TARGET)))
+                        .cast("int").alias("nsalt"))
+    needed = needed.join(F.broadcast(salts), "tri").withColumn(
+        "salt", F.pmod(F.xxhash64("norm", "ccat", "cplat"), F.col("nsalt")).cast("int")).drop("nsalt")
+    chosen = chosen.join(F.broadcast(salts), "tri", "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("nsalt"), F.lit(1)) - 1))).drop("nsalt")
+    n = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = ["tri", "anycat", "kcat", "salt"]
+    joined = chosen.repartition(n, *block).join(needed.repartition(n, *block), block, "inner")
     return joined.where(holds_in_order(F.col("norm"), F.col("terms"))).select(
         "terms_key", "pcat", "norm", "ccat", "cplat", "w")
 
