@@ -91,3 +91,39 @@ def accepted(df: DataFrame) -> DataFrame:
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Append the rejected rows of a checked frame, with their reason, to the quarantine table at ``path``."""
     rejected(df).write.mode("append").parquet(path)
+
+
+SESSION_LENGTH_LIMITS = {"session_name": 100, "status": 20}
+KEYWORD_LENGTH_LIMITS = {"keyword": 200, "platform": 50, "trend_direction": 20}
+
+
+def conform_sessions(sessions: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Run records with the sessions table's defaults applied and its rules checked.
+
+    ``status`` defaults to 'active' and ``created_at`` to ``as_of``. The rules,
+    in order: missing_id, too_long (session_name over 100 or status over 20
+    characters).
+    """
+    now = timeutil.ntz(as_of)
+    reason = (F.when(F.col("id").isNull(), "missing_id")
+              .when(_too_long(SESSION_LENGTH_LIMITS), "too_long"))
+    return sessions.select(
+        "id", "session_name", "platforms", "keywords_searched", "products_found", "opportunities_identified",
+        F.coalesce(F.col("status"), F.lit("active")).alias("status"),
+        F.coalesce(F.col("created_at"), now).alias("created_at"), "completed_at", reason.alias("reject_reason"))
+
+
+def conform_keywords(keywords: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Keyword rows with the keywords table's defaults applied and its rules checked.
+
+    ``created_at`` defaults to ``as_of``. The rules, in order: missing_id,
+    missing_keyword, too_long (keyword over 200, platform over 50 or
+    trend_direction over 20 characters).
+    """
+    now = timeutil.ntz(as_of)
+    reason = (F.when(F.col("id").isNull(), "missing_id")
+              .when(F.col("keyword").isNull(), "missing_keyword")
+              .when(_too_long(KEYWORD_LENGTH_LIMITS), "too_long"))
+    cols = [c for c in keywords.columns if c != "created_at"]
+    return keywords.select(*cols, F.coalesce(F.col("created_at"), now).alias("created_at"),
+                           reason.alias("reject_reason"))

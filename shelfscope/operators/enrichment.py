@@ -78,7 +78,7 @@ def _call_model(fn: ModelFn, options: dict, model_name: str) -> Callable[[Iterat
                 except Exception as exc:  # a failed call is stored as an error, never as advice
                     responses.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-                times.append(pd.Timestamp(dt.datetime.utcnow()))
+                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame({
                 "prompt_hash": batch["prompt_hash"], "product_id": batch["product_id"], "task": batch["task"],
                 "model": model_name, "response": responses, "error": errors, "answered_at": times})
@@ -125,13 +125,14 @@ def batch_generate(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_p
 
 
 def enrich_products(spark: SparkSession, products: DataFrame, replies: DataFrame, fn: ModelFn, store_path: str,
-                    signals: DataFrame | None = None, options: dict = config.MODEL_OPTIONS) -> DataFrame:
-    """Send every product's pending prompts to the model, caching replies by prompt hash.
+                    signals: DataFrame | None = None, options: dict = config.MODEL_OPTIONS,
+                    tasks: list[str] | None = None) -> DataFrame:
+    """Send every product's pending prompts for ``tasks`` (default all four) to the model, caching by prompt hash.
 
     ``replies`` are the replies already stored (any layout with
     ``product_id, task, response, error``); only product and task pairs
-    without a successful one are sent. Returns the new replies per product and task.
+    without a successful one are sent. Returns the replies per product and task.
     """
-    due = pending_prompts(products, replies).select("product_id", "task")
-    prompt_rows = build_prompts(products, signals, options=options).join(due, ["product_id", "task"], "left_semi")
+    due = pending_prompts(products, replies, tasks).select("product_id", "task")
+    prompt_rows = build_prompts(products, signals, tasks, options).join(due, ["product_id", "task"], "left_semi")
     return batch_generate(spark, prompt_rows, fn, store_path, options)

@@ -433,3 +433,13 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfscope.operators import enrichment
     return enrichment.pending_prompts(_t(spark, data_dir, "products"), _t(spark, data_dir, "responses"))
+
+
+def conform_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                     out_dir: str | None = None) -> DataFrame:
+    """Run records checked against the sessions table's defaults and lengths; rejects quarantined."""
+    out = out_dir or workspace.new_run_dir(spark, "conform_sessions")
+    checked = workspace.materialize(spark, conform.conform_sessions(_t(spark, data_dir, "research_sessions"), as_of),
+                                    workspace.sub(out, "checked"))
+    conform.write_quarantine(checked, workspace.sub(out, "quarantine"))
+    return checked

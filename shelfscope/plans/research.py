@@ -213,13 +213,36 @@ class RunResult:
     out_dir: str
 
 
+def enrich_batch(spark: SparkSession, products: DataFrame, metrics: DataFrame, store_path: str, model,
+                 as_of: dt.datetime, limit: int | None) -> DataFrame:
+    """Ask the model about the due batch in two passes; returns the reply store afterwards.
+
+    First the trend, demand and keyword prompts of batch products without a
+    successful reply; then the advice prompts, which carry the signals scored
+    from the first pass. Stored successes are never sent again.
+    """
+    from shelfscope.operators import enrichment
+    batch = catalog.products_due_latest(products, metrics, as_of, limit)
+    stored = spark.read.schema(schemas.RESPONSES).parquet(store_path)
+    enrichment.enrich_products(spark, batch, stored, model, store_path, tasks=["trend", "demand", "keywords"])
+    stored = spark.read.schema(schemas.RESPONSES).parquet(store_path)
+    signals = scoring.analyze(batch, stored, catalog=products).select(
+        "id", _round2("trend_exact").alias("trend_score"), "competition_level",
+        _round2("profit_score_exact").alias("profit_potential"), _round2("demand_exact").alias("market_demand"))
+    enrichment.enrich_products(spark, batch, stored, model, store_path, signals=signals, tasks=["recommendation"])
+    return spark.read.schema(schemas.RESPONSES).parquet(store_path)
+
+
 def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | None = None,
-                 as_of: dt.datetime = config.DEFAULT_AS_OF, limit: int | None = config.RESEARCH_BATCH_LIMIT) -> RunResult:
+                 as_of: dt.datetime = config.DEFAULT_AS_OF, limit: int | None = config.RESEARCH_BATCH_LIMIT,
+                 model=None, reply_store: str | None = None) -> RunResult:
     """One research run end to end; every changed table is written under ``out_dir``.
 
     Writes ``products`` (catalogue with the new products), ``product_metrics``
     (with the batch's rows), ``quarantine``, ``outbox`` and ``research_sessions``
-    (the run's ledger row).
+    (the run's ledger row). With a ``model`` function the due batch is first
+    enriched through the reply store at ``reply_store`` (default: a copy of
+    the stored replies under ``out_dir``); without one, stored replies are used.
     """
     session = workspace.materialize(spark, session_of(t.sessions, run_id), workspace.sub(out_dir, "session"))
     rid = session.select("id")
@@ -232,7 +255,13 @@ def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | Non
     incoming = delivered.unionByName(_as_listings(union, delivered))
     stored = ingest(spark, incoming, t.products, as_of, workspace.sub(out_dir, "ingest"))
     products = spark.read.schema(schemas.PRODUCTS).parquet(stored.catalog_path)
-    _, summary, metrics_path = score_due_products(spark, products, t.metrics, t.responses,
+    replies = t.responses
+    if model is not None:
+        store = reply_store or workspace.sub(out_dir, "responses")
+        if not workspace.exists(spark, store):
+            t.responses.write.parquet(store)
+        replies = enrich_batch(spark, products, t.metrics, store, model, as_of, limit)
+    _, summary, metrics_path = score_due_products(spark, products, t.metrics, replies,
                                                   workspace.sub(out_dir, "scoring"), as_of, limit)
     metrics = spark.read.schema(schemas.PRODUCT_METRICS).parquet(metrics_path)
     report = workspace.materialize(spark, reports.market_report(reports.scored_products(products, metrics), as_of),

@@ -48,3 +48,36 @@ def test_scan_rejects_mismatched_types(spark):
     bad.write.parquet(path)
     with pytest.raises(Exception):
         spark.read.schema(schemas.PRODUCTS).parquet(path).collect()
+
+
+def made_up_model(system, prompt, options):
+    """A made-up model for the test: every reply scores 9, advice says so."""
+    if "Competition level" in prompt:
+        return "Highly Recommended: made-up advice for the test."
+    return "Score: 9"
+
+
+def test_research_run_with_model_passes(spark, sf_small):
+    t = research.Tables.load(spark, sf_small)
+    out = workspace.new_run_dir(spark, "test_research_model")
+    research.research_run(spark, t, out, None, AS_OF, limit=20, model=made_up_model)
+    store = spark.read.schema(schemas.RESPONSES).parquet(workspace.sub(out, "responses"))
+    fresh = store.where(F.col("model") == "llama3")
+    assert fresh.where(F.col("task") == "recommendation").count() > 0
+    metrics = spark.read.schema(schemas.PRODUCT_METRICS).parquet(workspace.sub(out, "scoring/product_metrics"))
+    today = metrics.where(F.col("date_analyzed") == F.lit("2027-01-01").cast("date")).collect()
+    assert len(today) == 20 and all(r.ai_recommendation for r in today)
+    again = research.Tables.load(spark, sf_small)
+    research.research_run(spark, again, workspace.new_run_dir(spark, "test_research_model"), None, AS_OF, limit=20,
+                          model=made_up_model, reply_store=workspace.sub(out, "responses"))
+    assert spark.read.schema(schemas.RESPONSES).parquet(workspace.sub(out, "responses")).count() == store.count()
+
+
+def test_conform_keywords_rules(spark):
+    from shelfscope.operators import conform
+    rows = [(1, "mug", "eBay", None, None, "up", None, None), (2, None, None, None, None, None, None, AS_OF),
+            (3, "k" * 201, None, None, None, None, None, AS_OF), (None, "x", None, None, None, None, None, AS_OF)]
+    df = spark.createDataFrame(rows, schemas.KEYWORDS)
+    got = {r.keyword: (r.reject_reason, r.created_at) for r in conform.conform_keywords(df, AS_OF).collect()}
+    assert got["mug"] == (None, AS_OF) and got[None] == ("missing_keyword", AS_OF)
+    assert got["k" * 201][0] == "too_long" and got["x"][0] == "missing_id"
