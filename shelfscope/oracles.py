@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a query returns, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) that states what a query returns, used to test the Spark jobs.
 
 Each statement sits in a ``.sql`` file named after its query, beside the
 module that computes it. The statements read the stored tables registered
@@ -21,13 +21,13 @@ LOCATIONS = {
 
 
 def sql(name: str) -> str:
-    """The reference statement for query ``name``."""
+    """The expected-result statement for query ``name``."""
     folder = LOCATIONS.get(name, "operators")
     return (ROOT / folder / f"{name}.sql").read_text()
 
 
 def names() -> list[str]:
-    """Every query with a reference statement."""
+    """Every query with an expected-result statement."""
     found = {p.stem for p in (ROOT / "operators").glob("*.sql")}
     found.update(LOCATIONS)
     return sorted(found)

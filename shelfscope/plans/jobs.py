@@ -381,8 +381,8 @@ def run_notification(spark: SparkSession, data_dir: str, run_id: int | None = No
     r = _research()
     t = r.Tables.load(spark, data_dir)
     out = out_dir or workspace.new_run_dir(spark, "run_notification")
-    session = r.session_of(t.sessions, run_id)
-    union = r.run_union(t).join(session.select(F.col("id").alias("run_id")), "run_id", "left_semi")
+    session = workspace.materialize(spark, r.session_of(t.sessions, run_id), workspace.sub(out, "session"))
+    union = r.run_union(t, session)
     summary = r.batch_summary(r.scored_batch(t.products, t.metrics, t.responses, as_of, config.RESEARCH_BATCH_LIMIT))
     report = reports.market_report(reports.scored_products(t.products, t.metrics), as_of)
     notice = workspace.materialize(spark, r.run_notification(session, union, summary, report, as_of),

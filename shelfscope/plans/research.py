@@ -184,10 +184,16 @@ def run_ledger(sessions: DataFrame, union: DataFrame, products: DataFrame, metri
 
 # ---------------------------------------------------------------- the whole run
 
-def run_union(t: Tables, run_id: int | None = None) -> DataFrame:
-    """Every listing row reaching the run (all runs when ``run_id`` is None): extracted plus delivered."""
-    caps = t.captures if run_id is None else t.captures.where(F.col("run_id") == run_id)
-    delivered = t.listings if run_id is None else t.listings.where(F.col("run_id") == run_id)
+def run_union(t: Tables, sessions: DataFrame | None = None) -> DataFrame:
+    """Every listing row reaching the given runs (all runs when None): extracted plus delivered.
+
+    Captures and delivered rows are narrowed to the runs before any page is parsed.
+    """
+    caps, delivered = t.captures, t.listings
+    if sessions is not None:
+        ids = sessions.select(F.col("id").alias("run_id"))
+        caps = caps.join(ids, "run_id", "left_semi")
+        delivered = delivered.join(ids, "run_id", "left_semi")
     rows, _ = listings.collect_listings(caps, t.stores)
     return listings.union_listings(rows, delivered)
 

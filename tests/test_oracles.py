@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows the SQL states, on the sf0.01 sample and on the
+"""Every query with expected-result SQL returns exactly the rows the SQL states, on the sf0.01 sample and on the
 sample of odd rows (nulls, repeated rows, repeated keys)."""
 
 import pytest
@@ -19,7 +19,7 @@ def sample(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sample, name):
+def test_matches_stated_sql(spark, sample, name):
     path, con = sample
     names, expected = rows_of_duck(con, oracles.sql(name))
     df = getattr(jobs, name)(spark, path)

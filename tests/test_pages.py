@@ -14,7 +14,7 @@ NOW = dt.datetime(2026, 12, 1)
 
 
 def auction_page(cards):
-    """An auction results page; each card is (title_html, price_text, href or None, sold_text or None)."""
+    """A made-up auction results page for the test; each card is (title_html, price_text, href or None, sold_text or None)."""
     items = []
     for title, price, href, sold in cards:
         link = f'<a class="s-item__link extra" href="{href}">' if href else ""
@@ -33,7 +33,7 @@ def auction_page(cards):
 
 
 def craft_page(cards):
-    """A craft-market page; each card is (title or None, href, price_html or None, rating or None)."""
+    """A made-up craft-market page for the test; each card is (title or None, href, price_html or None, rating or None)."""
     items = []
     for title, href, price, rating in cards:
         head = (f'<h3 data-test-id="listing-card-title"><a href="{href}" title="{title}">{title}</a></h3>'
@@ -86,6 +86,7 @@ def test_round_trip_and_limits(spark):
 
 
 def test_store_catalog_rows_and_rejects(spark):
+    # Made-up store catalogues for the test, including a truncated body.
     good = {"products": [
         {"title": "Mug", "handle": "mug", "body_html": "<p>x</p>", "tags": "a, b,, c ", "variants": [{"price": "12.50"}]},
         {"handle": "no-title", "tags": ["x", "y"], "variants": []},

@@ -19,7 +19,7 @@ def products(spark, rows):
 
 
 def replies(spark, rows):
-    """Stored replies from (product_id, task, response, error, minute) tuples."""
+    """Made-up stored replies for the test, from (product_id, task, response, error, minute) tuples."""
     data = [(f"h{i}", pid, task, "m", resp, err, dt.datetime(2026, 12, 1, 0, minute))
             for i, (pid, task, resp, err, minute) in enumerate(rows)]
     return spark.createDataFrame(data, schemas.RESPONSES)

@@ -54,7 +54,7 @@ def test_stream_extract_equals_batch(spark, sf_small):
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
 
-def test_stream_alerts_equal_reference(spark, sf_mid):
+def test_stream_alerts_equal_stated_sql(spark, sf_mid):
     run = workspace.new_run_dir(spark, "test_stream_alerts")
     p = read_table(spark, sf_mid, "products")
     m = read_table(spark, sf_mid, "product_metrics")
