@@ -10,6 +10,8 @@ to the outbox once the window has closed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,18 +56,27 @@ def read_pairs(spark: SparkSession, alerts_path: str) -> DataFrame:
 
 def flush_payloads(spark: SparkSession, alerts_path: str, outbox_path: str, closed_before=None) -> None:
     """Append one payload per window not yet announced whose end is at or before ``closed_before``
-    (every window when None)."""
+    (every remaining window when None).
+
+    Windows close in time order, so only windows after the newest one already
+    announced are ranked; Parquet statistics skip the older pair files.
+    """
     pairs = read_pairs(spark, alerts_path)
-    top = ranked_alerts(pairs)
-    if closed_before is not None:
-        top = top.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= closed_before)
     sent_path = workspace.sub(outbox_path, "_windows")
     if workspace.exists(spark, sent_path):
-        top = top.join(spark.read.parquet(sent_path), "window_start", "left_anti")
+        newest = spark.read.parquet(sent_path).agg(F.max("window_start").alias("w")).first()["w"]
+        if newest is not None:
+            pairs = pairs.where(F.col("window_start") > timeutil.ntz(newest))
+    if closed_before is not None:
+        pairs = pairs.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= closed_before)
+    top = ranked_alerts(pairs)
     fields = ["rank", "product_id", "title", "platform", "opportunity_score"]
     per_window = top.groupBy("window_start").agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("alerts"))
-    per_window = workspace.materialize(spark, per_window, workspace.sub(outbox_path, f"_pending/{spark.sparkContext.applicationId}"))
+    pending = workspace.sub(outbox_path, f"_pending/{uuid.uuid4().hex}")
+    per_window = workspace.materialize(spark, per_window, pending)
+    if per_window.isEmpty():
+        return
     payload = F.to_json(F.struct(F.lit("high_opportunity").alias("alert_type"),
                                  F.col("window_start").cast("string").alias("window_start"),
                                  F.size("alerts").alias("opportunities_found"), F.col("alerts").alias("products")),
@@ -84,8 +95,8 @@ def stream_alerts(spark: SparkSession, products_dir: str, metrics_dir: str, stat
                    file_stream(spark, metrics_dir, schemas.PRODUCT_METRICS), delay, threshold)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_dir(alerts_path, epoch_id))
-        latest = read_pairs(spark, alerts_path).agg(F.max("metric_time").alias("t")).first()["t"]
+        written = workspace.materialize(spark, batch, batch_dir(alerts_path, epoch_id))
+        latest = written.agg(F.max("metric_time").alias("t")).first()["t"]
         if latest is not None:
             flush_payloads(spark, alerts_path, outbox, closed_before=timeutil.ntz(latest) - F.expr(f"INTERVAL {delay}"))
 
