@@ -103,15 +103,48 @@ def batch_recommendations(batch: DataFrame) -> DataFrame:
         F.col("opportunity_score").alias("score"), F.col("ai_recommendation").alias("recommendation"))
 
 
+def write_metrics_table(df: DataFrame, path: str) -> None:
+    """Write a metrics table partitioned by ``date_analyzed``, so one day can be replaced on its own."""
+    df.select(*[f.name for f in schemas.PRODUCT_METRICS.fields]).write.mode("overwrite") \
+        .partitionBy("date_analyzed").parquet(path)
+
+
+def read_metrics_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.PRODUCT_METRICS).parquet(path).select(
+        *[f.name for f in schemas.PRODUCT_METRICS.fields])
+
+
+def upsert_day(spark: SparkSession, metrics_path: str, fresh: DataFrame, as_of: dt.datetime, staging: str) -> None:
+    """Merge ``fresh`` rows (all dated ``date(as_of)``) into that day's partition of the table at ``metrics_path``.
+
+    Only the one partition is read and rewritten: the merged day is staged
+    first, then replaces the partition through dynamic partition overwrite.
+    Every other day stays untouched on disk.
+    """
+    day = F.to_date(timeutil.ntz(as_of))
+    today = read_metrics_table(spark, metrics_path).where(F.col("date_analyzed") == day)
+    merged = workspace.materialize(spark, apply_batch(today, fresh, as_of), staging)
+    (merged.select(*[f.name for f in schemas.PRODUCT_METRICS.fields]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date_analyzed").parquet(metrics_path))
+
+
 def score_due_products(spark: SparkSession, products: DataFrame, metrics: DataFrame, responses: DataFrame,
                        out_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
-                       limit: int | None = config.RESEARCH_BATCH_LIMIT) -> tuple[DataFrame, DataFrame, str]:
-    """Score the due batch and upsert today's rows; returns ``(scored rows, batch summary, metrics path)``."""
+                       limit: int | None = config.RESEARCH_BATCH_LIMIT,
+                       metrics_path: str | None = None) -> tuple[DataFrame, DataFrame, str]:
+    """Score the due batch and upsert today's rows; returns ``(scored rows, batch summary, metrics path)``.
+
+    ``metrics_path`` is a date-partitioned metrics table updated in place (only
+    today's partition is rewritten); without one, ``metrics`` is first copied to
+    ``<out_dir>/product_metrics`` in that layout.
+    """
     batch = workspace.materialize(spark, scored_batch(products, metrics, responses, as_of, limit).drop(
         "image_urls", "tags", "description"), workspace.sub(out_dir, "batch"))
-    fresh = new_metrics_rows(batch, metrics, as_of)
-    metrics_path = workspace.sub(out_dir, "product_metrics")
-    apply_batch(metrics, fresh, as_of).write.mode("overwrite").parquet(metrics_path)
+    fresh = workspace.materialize(spark, new_metrics_rows(batch, metrics, as_of), workspace.sub(out_dir, "fresh"))
+    if metrics_path is None:
+        metrics_path = workspace.sub(out_dir, "product_metrics")
+        write_metrics_table(metrics, metrics_path)
+    upsert_day(spark, metrics_path, fresh, as_of, workspace.sub(out_dir, "merged_day"))
     summary = workspace.materialize(spark, batch_summary(batch), workspace.sub(out_dir, "batch_summary"))
     return batch_rows(batch), summary, metrics_path
 
@@ -269,7 +302,7 @@ def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | Non
         replies = enrich_batch(spark, products, t.metrics, store, model, as_of, limit)
     _, summary, metrics_path = score_due_products(spark, products, t.metrics, replies,
                                                   workspace.sub(out_dir, "scoring"), as_of, limit)
-    metrics = spark.read.schema(schemas.PRODUCT_METRICS).parquet(metrics_path)
+    metrics = read_metrics_table(spark, metrics_path)
     report = workspace.materialize(spark, reports.market_report(reports.scored_products(products, metrics), as_of),
                                    workspace.sub(out_dir, "report"))
     notice = workspace.materialize(spark, run_notification(session, union, summary, report, as_of),

@@ -81,3 +81,31 @@ def test_conform_keywords_rules(spark):
     got = {r.keyword: (r.reject_reason, r.created_at) for r in conform.conform_keywords(df, AS_OF).collect()}
     assert got["mug"] == (None, AS_OF) and got[None] == ("missing_keyword", AS_OF)
     assert got["k" * 201][0] == "too_long" and got["x"][0] == "missing_id"
+
+
+def test_scoring_rewrites_only_todays_partition(spark, sf_small):
+    import os
+    t = research.Tables.load(spark, sf_small)
+    out = workspace.new_run_dir(spark, "test_day_partition")
+    path = workspace.sub(out, "metrics")
+    research.write_metrics_table(t.metrics, path)
+    local = workspace.local_path(path)
+
+    def other_days():
+        found = {}
+        for d in os.listdir(local):
+            if d.startswith("date_analyzed=") and d != "date_analyzed=2027-01-01":
+                for f in os.listdir(os.path.join(local, d)):
+                    found[(d, f)] = os.path.getmtime(os.path.join(local, d, f))
+        return found
+
+    before = other_days()
+    rows, summary, _ = research.score_due_products(spark, t.products, t.metrics, t.responses,
+                                                   workspace.sub(out, "run"), AS_OF, 40, metrics_path=path)
+    assert other_days() == before
+    after = research.read_metrics_table(spark, path)
+    today = after.where(F.col("date_analyzed") == F.lit("2027-01-01").cast("date"))
+    assert today.select("product_id").distinct().count() >= 40
+    assert after.count() == t.metrics.count() + today.count() - t.metrics.where(
+        F.col("date_analyzed") == F.lit("2027-01-01").cast("date")).count()
+    assert summary.first().total_analyzed == 40 == rows.count()
