@@ -104,9 +104,13 @@ def batch_recommendations(batch: DataFrame) -> DataFrame:
 
 
 def write_metrics_table(df: DataFrame, path: str) -> None:
-    """Write a metrics table partitioned by ``date_analyzed``, so one day can be replaced on its own."""
-    df.select(*[f.name for f in schemas.PRODUCT_METRICS.fields]).write.mode("overwrite") \
-        .partitionBy("date_analyzed").parquet(path)
+    """Write a metrics table partitioned by ``date_analyzed``, so one day can be replaced on its own.
+
+    The rebalance hint lets adaptive execution write about one file per day
+    while still splitting a day that holds an outsized share of the rows.
+    """
+    (df.select(*[f.name for f in schemas.PRODUCT_METRICS.fields]).hint("rebalance", "date_analyzed")
+     .write.mode("overwrite").partitionBy("date_analyzed").parquet(path))
 
 
 def read_metrics_table(spark: SparkSession, path: str) -> DataFrame:
@@ -124,7 +128,8 @@ def upsert_day(spark: SparkSession, metrics_path: str, fresh: DataFrame, as_of:
     day = F.to_date(timeutil.ntz(as_of))
     today = read_metrics_table(spark, metrics_path).where(F.col("date_analyzed") == day)
     merged = workspace.materialize(spark, apply_batch(today, fresh, as_of), staging)
-    (merged.select(*[f.name for f in schemas.PRODUCT_METRICS.fields]).write.mode("overwrite")
+    (merged.select(*[f.name for f in schemas.PRODUCT_METRICS.fields]).hint("rebalance", "date_analyzed")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date_analyzed").parquet(metrics_path))
 
 
@@ -134,17 +139,19 @@ def score_due_products(spark: SparkSession, products: DataFrame, metrics: DataFr
                        metrics_path: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     """Score the due batch and upsert today's rows; returns ``(scored rows, batch summary, metrics path)``.
 
-    ``metrics_path`` is a date-partitioned metrics table updated in place (only
-    today's partition is rewritten); without one, ``metrics`` is first copied to
-    ``<out_dir>/product_metrics`` in that layout.
+    ``metrics_path`` names a metrics table partitioned by ``date_analyzed``
+    (see :func:`write_metrics_table`), updated in place: only today's partition
+    is rewritten. Without one, ``metrics`` is read-only input, and the merged
+    table is written once to ``<out_dir>/product_metrics``.
     """
     batch = workspace.materialize(spark, scored_batch(products, metrics, responses, as_of, limit).drop(
         "image_urls", "tags", "description"), workspace.sub(out_dir, "batch"))
     fresh = workspace.materialize(spark, new_metrics_rows(batch, metrics, as_of), workspace.sub(out_dir, "fresh"))
     if metrics_path is None:
         metrics_path = workspace.sub(out_dir, "product_metrics")
-        write_metrics_table(metrics, metrics_path)
-    upsert_day(spark, metrics_path, fresh, as_of, workspace.sub(out_dir, "merged_day"))
+        apply_batch(metrics, fresh, as_of).write.mode("overwrite").parquet(metrics_path)
+    else:
+        upsert_day(spark, metrics_path, fresh, as_of, workspace.sub(out_dir, "merged_day"))
     summary = workspace.materialize(spark, batch_summary(batch), workspace.sub(out_dir, "batch_summary"))
     return batch_rows(batch), summary, metrics_path
 
