@@ -14,11 +14,6 @@ from shelfscope.operators import reports
 ALERT_FIELDS = ["title", "platform", "opportunity_score", "ai_recommendation"]
 
 
-def to_payload(cols: list[str]) -> Column:
-    """A JSON document of ``cols`` that keeps NULL fields and writes decimals as numbers."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-
-
 def opportunity_monitor(scored: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """One poll at ``as_of``: a single alert row listing the recent high opportunities, or no row at all."""
     rows = reports.recent_high_opportunities(scored, as_of)
