@@ -133,16 +133,41 @@ def _test_id(node: _Node, value: str, tag: str | None = None) -> bool:
     return (tag is None or node.tag == tag) and node.attrs.get("data-test-id") == value
 
 
+def _first_matches(card: _Node, preds: dict) -> dict:
+    """The first descendant of ``card`` matching each named predicate, in one walk of the card."""
+    found = dict.fromkeys(preds)
+    left = len(preds)
+    for node in card.descendants():
+        for name, pred in preds.items():
+            if found[name] is None and pred(node):
+                found[name] = node
+                left -= 1
+        if not left:
+            break
+    return found
+
+
+AUCTION_FIELDS = {
+    "title": lambda n: _has_class(n, "h3", "s-item__title"),
+    "price": lambda n: _has_class(n, "span", "s-item__price"),
+    "link": lambda n: _has_class(n, "a", "s-item__link"),
+    "sold": lambda n: _has_class(n, "span", "s-item__quantity-sold"),
+}
+CRAFT_FIELDS = {
+    "heading": lambda n: _test_id(n, "listing-card-title", "h3"),
+    "price": lambda n: _test_id(n, "listing-card-price"),
+    "rating": lambda n: _test_id(n, "listing-card-rating"),
+}
+
+
 def auction_cards(body: str) -> list[dict]:
     """Raw fields of every auction result card, in document order."""
     root = parse_html(body)
     rows = []
     cards = [n for n in root.descendants() if _has_class(n, None, "s-item__wrapper")]
     for pos, card in enumerate(cards, start=1):
-        title = card.first(lambda n: _has_class(n, "h3", "s-item__title"))
-        price = card.first(lambda n: _has_class(n, "span", "s-item__price"))
-        link = card.first(lambda n: _has_class(n, "a", "s-item__link"))
-        sold = card.first(lambda n: _has_class(n, "span", "s-item__quantity-sold"))
+        f = _first_matches(card, AUCTION_FIELDS)
+        title, price, link, sold = f["title"], f["price"], f["link"], f["sold"]
         rows.append({
             "position": pos,
             "title_found": title is not None,
@@ -163,10 +188,9 @@ def craft_cards(body: str, page_url: str | None) -> list[dict]:
     rows = []
     cards = [n for n in root.descendants() if _test_id(n, "listing-card")]
     for pos, card in enumerate(cards, start=1):
-        heading = card.first(lambda n: _test_id(n, "listing-card-title", "h3"))
+        f = _first_matches(card, CRAFT_FIELDS)
+        heading, price, rating = f["heading"], f["price"], f["rating"]
         link = heading.first(lambda n: n.tag == "a") if heading is not None else None
-        price = card.first(lambda n: _test_id(n, "listing-card-price"))
-        rating = card.first(lambda n: _test_id(n, "listing-card-rating"))
         href = link.attrs.get("href") if link is not None else None
         rows.append({
             "position": pos,
