@@ -201,13 +201,16 @@ def run_ledger(sessions: DataFrame, union: DataFrame, products: DataFrame, metri
 
     ``products_found`` counts the run's listing rows before de-duplication;
     ``opportunities_identified`` counts the distinct catalogue products the
-    run listed that have a metrics row scoring 7.0 or more.
+    run listed that have a metrics row scoring 7.0 or more. Listing keys are
+    de-duplicated per run (a partial aggregate) before they meet the
+    catalogue, so a key repeated by many rows is joined once.
     """
     found = union.groupBy("run_id").agg(F.count(F.lit(1)).alias("found"))
     winners = (metrics.where(F.col("opportunity_score") >= F.lit(config.WINNING_THRESHOLD))
                .select(F.col("product_id").alias("id")).distinct())
     winning_keys = products.join(winners, "id", "left_semi").select("title", "platform", "id")
-    opp = (union.select("run_id", "title", "platform").join(winning_keys, ["title", "platform"])
+    listed = union.select("run_id", "title", "platform").distinct()
+    opp = (listed.join(winning_keys, ["title", "platform"])
            .groupBy("run_id").agg(F.countDistinct("id").alias("opp")))
     status = F.lower(F.col("status"))
     return (sessions.withColumnRenamed("id", "run_id").join(found, "run_id", "left").join(opp, "run_id", "left")
