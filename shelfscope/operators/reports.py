@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import config
 from shelfscope.functions import timeutil
+from shelfscope.operators import ordering
 
 METRIC_VALUE_COLUMNS = ["trend_score", "competition_level", "profit_potential", "market_demand",
                         "ai_recommendation", "opportunity_score"]
@@ -84,10 +85,16 @@ def platform_summary(scored: DataFrame, threshold=config.WINNING_THRESHOLD) -> D
 
 
 def _ranked(df: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
-    """Rank rows by ``order`` from 1, keeping the first ``limit`` (a distributed top-k first)."""
+    """Rank rows by ``order`` (a total order) from 1, keeping the first ``limit``.
+
+    With a limit, a distributed top-k runs first and only the ``limit`` rows
+    left are ranked together; without one, rows are numbered by range
+    partitions, so no single task ranks them all.
+    """
     if limit is not None:
-        df = df.orderBy(*order).limit(limit)
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        top = df.orderBy(*order).limit(limit)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ordering.number_rows(df, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def platform_performance(scored: DataFrame, threshold=config.WINNING_THRESHOLD) -> DataFrame:
