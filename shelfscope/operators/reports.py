@@ -187,3 +187,29 @@ def market_report(scored: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF,
         F.coalesce(F.get(F.col("platform_performance"), 0)["platform"], F.lit("N/A")).alias("best_performing_platform"),
         F.coalesce(F.get(F.col("trending_categories"), 0)["category"], F.lit("N/A")).alias("top_trending_category"),
     )
+
+
+def score_movers(products: DataFrame, metrics: DataFrame, k: int = config.TOP_OPPORTUNITIES_K) -> DataFrame:
+    """The ``k`` products whose score rose most between their two newest metrics rows.
+
+    "Newest" orders by date_analyzed, then created_at, then id. Both the newest
+    row and the newest of the remaining rows come from partial aggregates, so a
+    product with a long history never sits whole in one task. Products with one
+    row, or a NULL score on either row, have no move. Ties go to the smaller id.
+    """
+    rows = metrics.where(F.col("product_id").isNotNull())
+    key = F.struct("date_analyzed", "created_at", "id", "opportunity_score")
+    newest = rows.groupBy("product_id").agg(F.max(key).alias("n"))
+    rest = rows.join(newest, "product_id").where(F.col("id") != F.col("n.id"))
+    previous = rest.groupBy("product_id").agg(F.max(key).alias("p"))
+    moved = (newest.join(previous, "product_id")
+             .select("product_id", F.col("n.opportunity_score").alias("opportunity_score"),
+                     F.col("p.opportunity_score").alias("previous_score"),
+                     F.col("n.date_analyzed").alias("date_analyzed"),
+                     F.col("p.date_analyzed").alias("previous_date"))
+             .where(F.col("opportunity_score").isNotNull() & F.col("previous_score").isNotNull())
+             .withColumn("change", (F.col("opportunity_score") - F.col("previous_score")).cast("decimal(6,2)")))
+    named = moved.join(products.select(F.col("id").alias("product_id"), "title", "platform"), "product_id")
+    order = [F.col("change").desc(), F.col("product_id").asc()]
+    return _ranked(named, order, k).select("rank", "product_id", "title", "platform", "previous_date",
+                                           "previous_score", "date_analyzed", "opportunity_score", "change")

@@ -443,3 +443,8 @@ def conform_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime = co
                                     workspace.sub(out, "checked"))
     conform.write_quarantine(checked, workspace.sub(out, "quarantine"))
     return checked
+
+
+def score_movers(spark: SparkSession, data_dir: str, k: int = config.TOP_OPPORTUNITIES_K) -> DataFrame:
+    """Products whose opportunity score rose most between their two newest analyses."""
+    return reports.score_movers(_t(spark, data_dir, "products"), _t(spark, data_dir, "product_metrics"), k)
