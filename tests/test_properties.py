@@ -1,5 +1,5 @@
-"""Properties that must hold for any data: tiers partition the batch, results do not depend on partitioning, and
-only page parsing and model calls leave the JVM."""
+"""Properties that must hold for any data: tiers partition the batch, results depend neither on partitioning nor
+on the session time zone, and only page parsing and model calls leave the JVM."""
 
 import pytest
 
@@ -38,3 +38,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf_mid, name):
 def test_no_python_outside_parsing_and_models(spark, sf_mid, name):
     plan = getattr(jobs, name)(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     assert not any(m in plan for m in PYTHON_MARKERS), name
+
+
+@pytest.mark.parametrize("name", ["hourly_alert_backfill", "recent_high_opportunities", "products_due_latest",
+                                  "insert_new_products", "conform_metrics"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_mid, name):
+    seen = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = getattr(jobs, name)(spark, sf_mid)
+            seen.append(rows_of_spark(df, df.columns))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1]
