@@ -222,14 +222,17 @@ def competition_level(catalog: DataFrame, cap: int | None = config.DEFAULT_COMPE
                          score.cast("int").alias("competition_score"), points.cast("int").alias("competition_points"))
 
 
-def similar_products(catalog: DataFrame, probes_df: DataFrame | None = None, salt: int = 64) -> DataFrame:
+def similar_products(catalog: DataFrame, probes_df: DataFrame | None = None, salt: int | None = None) -> DataFrame:
     """Every matching ``(probe_id, candidate_id)`` pair, uncapped.
 
     The output is as large as the relation itself; scoring uses
     :func:`competitor_count`, which never builds pairs. Probes with no terms
     and no category match every other-platform product; that product of two
-    sides is spread over ``salt`` buckets so no single task holds it.
+    sides is spread over ``salt`` buckets (default: the shuffle partitions) so
+    no single task holds it.
     """
+    if salt is None:
+        salt = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe_rows = probes(probes_df if probes_df is not None else catalog)
     cands = catalog.select(
         F.col("id").alias("candidate_id"),

@@ -81,7 +81,8 @@ def flush_payloads(spark: SparkSession, alerts_path: str, outbox_path: str, clos
                                  F.col("window_start").cast("string").alias("window_start"),
                                  F.size("alerts").alias("opportunities_found"), F.col("alerts").alias("products")),
                         {"ignoreNullFields": "false"})
-    per_window.select(F.lit("alerts").alias("channel"), F.col("window_start").alias("created_at"),
+    sent_at = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    per_window.select(F.lit("alerts").alias("channel"), sent_at.alias("created_at"),
                       payload.alias("payload")).write.mode("append").parquet(workspace.sub(outbox_path, "rows"))
     per_window.select("window_start").write.mode("append").parquet(sent_path)
 
