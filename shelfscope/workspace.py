@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     own; on a cluster an unset folder is an error, since a machine-local
     folder is not shared by the executors.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path
     master = spark.sparkContext.master or ""
