@@ -241,12 +241,15 @@ def run_union(t: Tables, sessions: DataFrame | None = None) -> DataFrame:
     return listings.union_listings(rows, delivered)
 
 
-def _as_listings(union: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Extracted rows in the delivered-listings layout, numbered after the delivered rows' arrival order."""
-    extracted = union.where(F.col("origin") == "capture")
+def _as_listings(collected: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Extracted rows in the delivered-listings layout, arriving after the delivered rows.
+
+    They arrive in fetch order, capture by capture and card by card
+    (``capture_id``, ``position`` is unique), so the first arrival of a
+    repeated key is always the same row.
+    """
     base = delivered.agg(F.coalesce(F.max("arrival_seq"), F.lit(0)).alias("_base"))
-    numbered = ordering.number_rows(
-        extracted, [F.col("run_id"), F.col("source"), F.col("title"), F.col("product_url")], "_pos")
+    numbered = ordering.number_rows(collected, [F.col("capture_id"), F.col("position")], "_pos")
     numbered = ordering.with_scalars(numbered, base)
     cols = {f.name: F.lit(None).cast(f.dataType) for f in schemas.LISTINGS.fields}
     cols.update({c: F.col(c) for c in numbered.columns if c in cols})
@@ -301,7 +304,7 @@ def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | Non
     collected = workspace.materialize(spark, collected, workspace.sub(out_dir, "collected"))
     rejects.write.mode("append").parquet(workspace.sub(out_dir, "rejects"))
     union = workspace.materialize(spark, listings.union_listings(collected, delivered), workspace.sub(out_dir, "union"))
-    incoming = delivered.unionByName(_as_listings(union, delivered))
+    incoming = delivered.unionByName(_as_listings(collected, delivered))
     stored = ingest(spark, incoming, t.products, as_of, workspace.sub(out_dir, "ingest"))
     products = spark.read.schema(schemas.PRODUCTS).parquet(stored.catalog_path)
     replies = t.responses
