@@ -109,3 +109,15 @@ def test_scoring_rewrites_only_todays_partition(spark, sf_small):
     assert after.count() == t.metrics.count() + today.count() - t.metrics.where(
         F.col("date_analyzed") == F.lit("2027-01-01").cast("date")).count()
     assert summary.first().total_analyzed == 40 == rows.count()
+
+
+def test_scoring_twice_gives_the_same_rows(spark, sf_small):
+    from tests.compare import rows_of_spark
+    t = research.Tables.load(spark, sf_small)
+    seen = []
+    for _ in range(2):
+        out = workspace.new_run_dir(spark, "test_score_twice")
+        rows, _, path = research.score_due_products(spark, t.products, t.metrics, t.responses, out, AS_OF, 60)
+        metrics = research.read_metrics_table(spark, path)
+        seen.append((rows_of_spark(rows, rows.columns), rows_of_spark(metrics, metrics.columns)))
+    assert seen[0] == seen[1]
