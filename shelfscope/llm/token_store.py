@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 import zlib
+from itertools import chain
 from typing import Iterator
 
 import numpy as np
@@ -36,8 +39,11 @@ ROUNDS = 6
 LEAST = 8
 SYMBOLS = 1 << 16
 PAIR_BITS = 20
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 ROWS = 256
+MARKS = ".,"
+# White space that a cut before single spaces could part wrongly.
+SPACES = re.compile(r" (?:\s|$)")
 
 SCHEMA = ("part int, shard int, before long, rules binary, lengths binary, symbols binary, doc_ids array<long>, "
           "doc_symbols array<long>, doc_tokens array<long>")
@@ -61,45 +67,70 @@ class WordEncoder:
         if size > SYMBOLS:
             raise ValueError("ids of this tokenizer need more than 16 bits")
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s (?:\s|$)", "  ", *special]))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids[0] for m in MARKS}
         self.forget()
 
+    @classmethod
+    def of_worker(cls, path: str) -> WordEncoder:
+        """The encoder of this Python process, so that its next task finds the words of the last one."""
+        kept = sys.modules.setdefault("_word_encoders", types.ModuleType("_word_encoders")).__dict__
+        if path not in kept:
+            kept[path] = cls(path)
+        return kept[path]
+
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.firsts = np.empty(0, np.uint16), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Encode words as they stand after a space."""
-        ids = np.concatenate([np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(
-            [" " + " ".join(words[i:i + 500]) for i in range(0, len(words), 500)], add_special_tokens=False)])
-        firsts = np.flatnonzero(self.opens[ids])
-        assert len(firsts) == len(words), "a word did not begin with a space of its own"
+        """Encode words as they stand after a space.
+
+        A letters-only word with a mark behind it is that word's ids and the
+        mark's: the tokenizer never joins the two.
+        """
+        marked = [w for w in words if w[-1] in MARKS and w[:-1].isalpha()]
+        plain = list({w for w in words if w[-1] not in MARKS or not w[:-1].isalpha()}.union(w[:-1] for w in marked) - self.known.keys())
+        if plain:
+            ids = np.concatenate([np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(
+                [" " + " ".join(plain[i:i + 500]) for i in range(0, len(plain), 500)], add_special_tokens=False)])
+            firsts = np.flatnonzero(self.opens[ids])
+            assert len(firsts) == len(plain), "a word did not begin with a space of its own"
+            self._add(plain, ids, np.diff(firsts, append=len(ids)))
+        if marked:
+            code = np.fromiter((self.known[w[:-1]] for w in marked), np.int64, len(marked))
+            size = self.firsts[code + 1] - self.firsts[code] + 1
+            last = np.cumsum(size) - 1
+            at = np.arange(last[-1] + 1) + np.repeat(self.firsts[code] - (last + 1 - size), size)
+            ids = self.ids[np.minimum(at, len(self.ids) - 1)]
+            ids[last] = [self.marks[w[-1]] for w in marked]
+            self._add(marked, ids, size)
+
+    def _add(self, words: list[str], ids: np.ndarray, size: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.firsts = np.concatenate([self.firsts[:-1], firsts + len(self.ids), [len(self.ids) + len(ids)]])
+        self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(size)])
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``END``, and each text's number of ids."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        split = [[] if self.whole.search(t) else t.split(" ") for t in texts]
-        apart = [i for i, w in enumerate(split) if not w]
-        heads = [texts[i] for i in apart] + [w[0] for w in split if w]
-        place = apart + [i for i, w in enumerate(split) if w]
-        first: list = [None] * len(texts)
-        for i, e in zip(place, self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)):
-            first[i] = np.array(e.ids, np.uint16)
-        new = list(set().union(*[w[1:] for w in split]) - self.known.keys())
+        split = [[] if SPACES.search(t) or any(x in t for x in self.special) else t.split(" ") for t in texts]
+        heads = [w[0] if w else t for w, t in zip(split, texts)]
+        first = [np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
+        words = list(chain.from_iterable(w[1:] for w in split))
+        new = list(set(words) - self.known.keys())
         if new:
             self.learn(new)
+        code = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        start = self.firsts[code]
+        size = self.firsts[code + 1] - start
+        upto = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(start - upto[:-1], size)]
+        ends = upto[np.cumsum([max(len(w) - 1, 0) for w in split])].tolist()
         out, end = [], np.array([END], np.uint16)
-        for head, words in zip(first, split):
-            code = np.fromiter(map(self.known.__getitem__, words[1:]), np.int64, max(len(words) - 1, 0))
-            start, size = self.firsts[code], self.firsts[code + 1] - self.firsts[code]
-            upto = np.cumsum(size)
-            at = np.arange(upto[-1] if len(upto) else 0) + np.repeat(start - (upto - size), size)
-            out += [head, self.ids[at], end]
+        for head, a, b in zip(first, [0, *ends], ends):
+            out += [head, ids[a:b], end]
         counts = [len(out[i]) + len(out[i + 1]) + 1 for i in range(0, len(out), 3)]
         return np.concatenate(out), np.array(counts, np.int64)
 
@@ -177,7 +208,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_fr
 
 def _write(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = WordEncoder.of_worker(path)
         first_free = encoder.tokenizer.get_vocab_size()
         part, shard, before = TaskContext.get().partitionId(), 0, 0
         docs: list[int | None] = []
