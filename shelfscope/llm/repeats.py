@@ -199,7 +199,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, work_dir: str, length:
     anchors = workspace.materialize(spark, texts.select("row", "text").mapInArrow(
         _anchors(length, gram), "row long, first long, width int, lead int, anchor long, block long"),
         workspace.sub(work_dir, "anchors"))
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join's shuffle stands alone and Spark can split an anchor that is very common.
+    often = workspace.materialize(spark, anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                                  workspace.sub(work_dir, "often"))
     anchors = workspace.materialize(spark, anchors.join(often, "anchor"), workspace.sub(work_dir, "repeated"))
     different = workspace.materialize(
         spark, anchors.groupBy("anchor", "block").agg(
