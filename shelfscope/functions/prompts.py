@@ -1,10 +1,9 @@
 """Model prompts rendered as columns, one per product and task.
 
-The wording is this library's own; the inputs each prompt carries and the
-answer it asks for are fixed: trend (title, category, platform, price),
-demand (title, category, sales, reviews), recommendation (the product and its
-four signals, not the overall score) and keywords (title, the first 500
-characters of the description, the tags).
+A prompt is a list of facts, one ``name = value`` per line, and the system
+text fixes the form of the reply. The forms are those that the parsers in
+:mod:`shelfscope.functions.text` read: a line ``Score: N``, or three keyword
+headings with phrases below them and a line ``Commercial value: N``.
 """
 
 from __future__ import annotations
@@ -14,62 +13,34 @@ from pyspark.sql import functions as F
 
 from shelfscope import config
 
+SCORE_FORM = "Begin your reply with one line of the form \"Score: N\", N from 1 (lowest) to 10. Explain it in one sentence below."
+
 SYSTEM = {
-    "trend": ("You study market trends. Judge whether the product is rising, steady or falling, considering "
-              "its category, seasonality, technology adoption and shopper behaviour. Answer with a trend score "
-              "from 1 to 10, where 10 is strongly trending."),
-    "demand": ("You study market demand. Judge how much buyers want the product, considering popularity, the "
-               "size of its category, interest trends and its sales. Answer with a demand score from 1 to 10, "
-               "where 10 is very high demand."),
-    "recommendation": ("You advise online sellers. From the product and its scores, say whether it is a good "
-                       "business opportunity: give one verdict (Highly Recommended, Recommended, Caution or "
-                       "Avoid), its main strengths and weaknesses, concrete next steps and how to limit the "
-                       "risks. Be brief and practical."),
-    "keywords": ("You research search keywords. From the product information, list the primary keywords, "
-                 "the secondary keywords and long-tail keywords buyers would type, and rate the commercial "
-                 "value of each group."),
+    "trend": "Rate how fast interest in this item is growing. " + SCORE_FORM,
+    "demand": "Rate how many people want to buy this item today. " + SCORE_FORM,
+    "recommendation": ("A seller asks whether to stock this item. Decide from the facts alone. Name your verdict first: Highly "
+                       "Recommended, Recommended, Caution or Avoid. Then say what speaks for it, what against it, "
+                       "what to do next and what could go wrong."),
+    "keywords": ("Write search phrases for this item, one per line and without numbers, below three headings on lines of "
+                 "their own: Primary, Secondary, Long-tail. End with one line of the form \"Commercial value: N\", N from 1 to 10."),
 }
 
-
-def _s(c: Column, default: str = "N/A") -> Column:
-    return F.coalesce(c.cast("string"), F.lit(default))
-
-
-def trend_prompt() -> Column:
-    return F.format_string(
-        "Assess the market trend of this product.\nTitle: %s\nCategory: %s\nPlatform: %s\nPrice: $%s\n"
-        "Give a trend score (1-10) and a short reason.",
-        _s(F.col("title")), _s(F.col("category")), _s(F.col("platform")), _s(F.col("price"), "0"))
-
-
-def demand_prompt() -> Column:
-    return F.format_string(
-        "Assess the market demand for this product.\nTitle: %s\nCategory: %s\nSales count: %s\nReview count: %s\n"
-        "Give a demand score (1-10) and a short reason.",
-        _s(F.col("title"), ""), _s(F.col("category"), ""), _s(F.col("sales_count"), "0"),
-        _s(F.col("review_count"), "0"))
-
-
-def recommendation_prompt() -> Column:
-    return F.format_string(
-        "Product summary:\n- Product: %s\n- Platform: %s\n- Price: $%s\n- Category: %s\nScores:\n"
-        "- Trend: %s/10\n- Competition level: %s\n- Profit potential: %s/10\n- Market demand: %s/10\n"
-        "Give your recommendation and plan.",
-        _s(F.col("title")), _s(F.col("platform")), _s(F.col("price"), "0"), _s(F.col("category")),
-        _s(F.col("trend_score"), "0"), _s(F.col("competition_level"), "Unknown"),
-        _s(F.col("profit_potential"), "0"), _s(F.col("market_demand"), "0"))
-
-
-def keywords_prompt() -> Column:
-    tags = F.when(F.size(F.coalesce(F.col("tags"), F.array())) > 0, F.array_join(F.col("tags"), ", ")).otherwise("None")
-    return F.format_string(
-        "Research keywords for this product.\nTitle: %s\nDescription: %s...\nTags: %s\n"
-        "List primary keywords, secondary keywords and long-tail keywords, and rate the commercial value of each group.",
-        _s(F.col("title"), ""), F.substring(F.coalesce(F.col("description"), F.lit("")), 1, 500), tags)
+# The facts that each task's prompt states.
+FACTS = {
+    "trend": ["title", "category", "platform", "price"],
+    "demand": ["title", "category", "sales_count", "review_count"],
+    "recommendation": ["title", "category", "platform", "price", "trend_score", "market_demand", "profit_potential",
+                       "competition_level"],
+    "keywords": ["title", "tags", "description"],
+}
 
 
-PROMPTS = {"trend": trend_prompt, "demand": demand_prompt, "recommendation": recommendation_prompt,
-           "keywords": keywords_prompt}
+def prompt(task: str) -> Column:
+    """The facts of ``task``, whole; a fact that is NULL or an empty list reads ``unknown``."""
+    def value(name: str) -> Column:
+        text = F.array_join(F.col(name), ", ") if name == "tags" else F.col(name).cast("string")
+        return F.coalesce(F.when(text != "", text), F.lit("unknown"))
+    return F.concat_ws("\n", *[F.concat(F.lit(f"{name} = "), value(name)) for name in FACTS[task]])
 
 
 def prompt_hash(task: Column, system: Column, prompt: Column, options: dict = config.MODEL_OPTIONS) -> Column:

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope import config, schemas
+from shelfscope import config, schemas, workspace
 from shelfscope.functions import prompts as P
 
 ModelFn = Callable[[str, str, dict], str]
@@ -42,7 +42,7 @@ def build_prompts(products: DataFrame, signals: DataFrame | None = None,
     out = None
     for task in tasks or config.MODEL_TASKS:
         system = F.lit(P.SYSTEM[task])
-        prompt = P.PROMPTS[task]()
+        prompt = P.prompt(task)
         df = rows.select(F.col("id").alias("product_id"), F.lit(task).alias("task"), system.alias("system"),
                          prompt.alias("prompt"))
         out = df if out is None else out.unionByName(df)
@@ -99,21 +99,31 @@ def batch_generate(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_p
                    options: dict = config.MODEL_OPTIONS, parallelism: int | None = None) -> DataFrame:
     """Replies for every prompt row, calling ``fn`` once per distinct prompt without a stored success.
 
-    New replies are appended to the reply store at ``store_path`` (the
-    ``responses`` layout) before they are read; the result is every prompt row
-    joined to its newest stored reply: ``product_id, task, prompt_hash,
-    response, error, answered_at``.
+    New replies are written before anything reads them. The reply store at
+    ``store_path`` (the ``responses`` layout) then gets one row for every
+    product and task that a reply answers, so products that share a prompt are
+    all served by one call. The result is every prompt row joined to its
+    newest stored reply: ``product_id, task, prompt_hash, response, error,
+    answered_at``.
     """
-    from shelfscope import workspace
-    store_exists = workspace.exists(spark, store_path)
-    stored = spark.read.schema(schemas.RESPONSES).parquet(store_path) if store_exists else \
+    stored = spark.read.schema(schemas.RESPONSES).parquet(store_path) if workspace.exists(spark, store_path) else \
         spark.createDataFrame([], schemas.RESPONSES)
     todo = (prompts.dropDuplicates(["prompt_hash"])
             .join(successful(stored).select("prompt_hash"), "prompt_hash", "left_anti"))
     n = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
     _ship(fn)
-    fresh = (todo.select("prompt_hash", "product_id", "task", "system", "prompt").repartition(n, "prompt_hash")
-             .mapInPandas(_call_model(fn, options, str(options.get("model", ""))), schemas.RESPONSES))
+    called = (todo.select("prompt_hash", "product_id", "task", "system", "prompt").repartition(n, "prompt_hash")
+              .mapInPandas(_call_model(fn, options, str(options.get("model", ""))), schemas.RESPONSES))
+    called = workspace.materialize(spark, called, workspace.sub(workspace.new_run_dir(spark, "replies"), "called"))
+    reply = ["model", "response", "error", "answered_at"]
+    known = successful(stored).groupBy("prompt_hash").agg(F.max_by(F.struct(*reply), "answered_at").alias("r"))
+    answers = called.select("prompt_hash", F.struct(*reply).alias("r")).unionByName(known)
+    asked = prompts.select("product_id", "task", "prompt_hash").distinct()
+    served = successful(stored).select("product_id", "task", "prompt_hash")
+    fresh = (asked.join(served, ["product_id", "task", "prompt_hash"], "left_anti").join(answers, "prompt_hash")
+             .select("prompt_hash", "product_id", "task", "r.*"))
+    fresh = workspace.materialize(spark, fresh.select(*[f.name for f in schemas.RESPONSES]),
+                                  workspace.sub(workspace.new_run_dir(spark, "replies"), "fresh"))
     fresh.write.mode("append").parquet(store_path)
     replies = spark.read.schema(schemas.RESPONSES).parquet(store_path)
     best = replies.groupBy("prompt_hash").agg(

@@ -1,7 +1,10 @@
 """Cached model calls: each distinct prompt is sent once, stored successes are never re-sent, failures are stored
 as errors and retried on the next run."""
 
+from pyspark.sql import functions as F
+
 from shelfscope import schemas, workspace
+from shelfscope.functions import text
 from shelfscope.operators import enrichment
 from shelfscope.sources.tables import read_table
 from tests.test_scoring import products
@@ -46,5 +49,29 @@ def test_prompts_carry_inputs(spark):
     p = products(spark, [(1, "eBay", 10, 5, 1, "Mug", None)])
     rows = {r.task: r for r in enrichment.build_prompts(p).collect()}
     assert set(rows) == {"trend", "demand", "recommendation", "keywords"}
-    assert "Mug" in rows["trend"].prompt and "Category: N/A" in rows["trend"].prompt
-    assert "Tags: None" in rows["keywords"].prompt and len(rows["trend"].prompt_hash) == 32
+    assert "Mug" in rows["trend"].prompt and "category = unknown" in rows["trend"].prompt
+    assert "tags = unknown" in rows["keywords"].prompt and len(rows["trend"].prompt_hash) == 32
+
+
+def test_products_with_one_prompt_share_one_call(spark):
+    same = ("Mug", "Kitchen")
+    p = products(spark, [(1, "eBay", 10, 5, 1, *same), (2, "Etsy", 20, 5, 1, *same)])
+    prompts = enrichment.build_prompts(p, tasks=["demand"])
+    assert prompts.select("prompt_hash").distinct().count() == 1
+    store = workspace.sub(workspace.new_run_dir(spark, "test_shared"), "responses")
+    enrichment.batch_generate(spark, prompts, fake_model, store)
+    stored = spark.read.schema(schemas.RESPONSES).parquet(store)
+    rows = stored.collect()
+    assert sorted(r.product_id for r in rows) == [1, 2]
+    assert len({(r.response, r.answered_at) for r in rows}) == 1
+    assert enrichment.pending_prompts(p, stored, ["demand"]).count() == 0
+
+
+def test_replies_in_the_requested_form_are_parsed(spark):
+    # Made-up replies that follow the system texts' instructions.
+    reply = "Primary\nclay mug\nSecondary\ntea cup\nLong-tail\nmug for a gift\nCommercial value: 7"
+    row = spark.createDataFrame([("Score: 8\nMany shops list it.", reply)], "score string, words string").select(
+        text.extract_score(F.col("score")).alias("score"), text.extract_commercial_value(F.col("words")).alias("value"),
+        *[text.extract_keywords(F.col("words"), m)[0].alias(m[:4]) for m in ("primary", "secondary", "long-tail")]).first()
+    assert (row["prim"], row["seco"], row["long"]) == ("clay mug", "tea cup", "mug for a gift")
+    assert float(row.score) == 8 and float(row.value) == 7
