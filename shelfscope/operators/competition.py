@@ -119,9 +119,8 @@ def _candidate_keys(groups: DataFrame) -> DataFrame:
 # Key terms are ASCII letters only, so there are at most 26**3 distinct term trigrams: the frequency
 # table has a proven size bound and is broadcast.
 MAX_TRIGRAMS = 26 ** 3
-# Candidate groups per salt bucket of a trigram block, and the most buckets one block is split into.
+# Candidate groups per salt bucket of a trigram block.
 SALT_TARGET = 500
-MAX_SALT = 256
 
 
 def trigram_frequencies(keys: DataFrame) -> DataFrame:
@@ -134,12 +133,14 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame
 
     Columns: ``terms_key``, ``pcat``, ``norm``, ``ccat``, ``cplat``, ``w``.
     """
-    keys = _candidate_keys(groups if groups is not None else candidate_groups(catalog))
-    freq = F.broadcast(trigram_frequencies(keys))
     probe_groups = (probe_rows.where(F.size("terms") > 0)
                     .select("terms", "terms_key", "pcat").dropDuplicates(["terms_key", "pcat"]))
     probe_tris = probe_groups.select(
         "terms_key", "pcat", "terms", F.explode(trigrams(F.col("terms_key"))).alias("tri"))
+    # Candidates are counted and joined only under trigrams that some probe has (at most MAX_TRIGRAMS rows).
+    keys = _candidate_keys(groups if groups is not None else candidate_groups(catalog)).join(
+        F.broadcast(probe_tris.select("tri").distinct()), "tri", "left_semi")
+    freq = F.broadcast(trigram_frequencies(keys))
     rated = probe_tris.join(freq, "tri", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
     chosen = rated.groupBy("terms_key", "pcat").agg(F.min(F.struct("freq", "tri", "terms")).alias("c"))
     chosen = chosen.select(
@@ -150,15 +151,13 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame
     needed = keys.join(F.broadcast(chosen.select("tri").distinct()), "tri", "left_semi")
     # A hot trigram is split over several salt buckets: each candidate group goes to one bucket, each probe
     # group to all of them, so no task holds a hot key's whole block.
-    salts = freq.select("tri", F.least(F.lit(MAX_SALT), F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_TARGET)))
+    salts = freq.select("tri", F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_TARGET))
                         .cast("int").alias("nsalt"))
     needed = needed.join(F.broadcast(salts), "tri").withColumn(
         "salt", F.pmod(F.xxhash64("norm", "ccat", "cplat"), F.col("nsalt")).cast("int")).drop("nsalt")
     chosen = chosen.join(F.broadcast(salts), "tri", "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("nsalt"), F.lit(1)) - 1))).drop("nsalt")
-    n = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = ["tri", "anycat", "kcat", "salt"]
-    joined = chosen.repartition(n, *block).join(needed.repartition(n, *block), block, "inner")
+    joined = chosen.join(needed, ["tri", "anycat", "kcat", "salt"])
     return joined.where(holds_in_order(F.col("norm"), F.col("terms"))).select(
         "terms_key", "pcat", "norm", "ccat", "cplat", "w")
 

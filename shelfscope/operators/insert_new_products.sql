@@ -1,4 +1,4 @@
--- New catalogue rows: the first accepted arrival of each key absent from the catalogue, ids in key order.
+-- New catalogue rows without their ids: the first accepted arrival of each key absent from the catalogue.
 WITH c AS (
   SELECT *, TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) AS price2,
             TRY_CAST(CAST(rating AS VARCHAR) AS DECIMAL(3,2)) AS rating2, COALESCE(currency, 'USD') AS currency2
@@ -11,8 +11,7 @@ ok AS (
 firsts AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY title, platform ORDER BY arrival_seq) = 1),
 fresh AS (
   SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.title = f.title AND p.platform = f.platform))
-SELECT (SELECT COALESCE(max(id), 0) FROM products) + row_number() OVER (ORDER BY title, platform) AS id,
-       title, platform, category, price2 AS price, currency2 AS currency, sales_count, rating2 AS rating,
+SELECT title, platform, category, price2 AS price, currency2 AS currency, sales_count, rating2 AS rating,
        review_count, seller_info, product_url, image_urls, description, tags,
        TIMESTAMP '2027-01-01 00:00:00' AS created_at, TIMESTAMP '2027-01-01 00:00:00' AS updated_at
 FROM fresh

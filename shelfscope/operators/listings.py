@@ -82,7 +82,7 @@ def card_ratings(cards: DataFrame) -> DataFrame:
 
 def top_store_products(stores: DataFrame, captures: DataFrame, per_keyword: int = config.STORES_PER_KEYWORD) -> DataFrame:
     """Catalogue captures of the first ``per_keyword`` stores found for each keyword, whatever their status."""
-    listed = stores.dropDuplicates(["niche", "position"])
+    listed = stores.select("niche", "position", "store_name", "url").distinct()
     ranked = listed.withColumn("_rank", F.row_number().over(
         Window.partitionBy("niche").orderBy(F.col("position").asc(), F.col("url").asc())))
     kept = ranked.where(F.col("_rank") <= per_keyword).select(

@@ -240,3 +240,11 @@ def keyword_analysis(responses: DataFrame) -> DataFrame:
         r.alias("raw_analysis"),
         text.extract_commercial_value(r).alias("commercial_value"),
     )
+
+
+def keyword_index(responses: DataFrame, products: DataFrame) -> DataFrame:
+    """Every keyword phrase of a product's stored keyword reply: ``keyword, platform, product_id``, each pair once."""
+    phrases = keyword_analysis(responses).select("product_id", F.explode(F.array_distinct(F.concat(
+        "primary_keywords", "secondary_keywords", "long_tail_keywords"))).alias("keyword"))
+    platforms = products.select(F.col("id").alias("product_id"), "platform")
+    return phrases.join(platforms, "product_id").select("keyword", "platform", "product_id")

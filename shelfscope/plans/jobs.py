@@ -228,11 +228,16 @@ def upsert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def purge_old_products(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
                        days: int = config.RETENTION_DAYS, out_dir: str | None = None) -> DataFrame:
-    """Retention; kept products and metrics are written under ``out_dir``; returns the deleted ids."""
+    """Retention; returns the deleted ids.
+
+    The kept products and metrics, and the number of deleted products (``deleted_count``), are written under
+    ``out_dir``.
+    """
     out = out_dir or workspace.new_run_dir(spark, "purge_old_products")
     deleted, kept_p, kept_m = catalog.purge_plan(_t(spark, data_dir, "products"),
                                                  _t(spark, data_dir, "product_metrics"), as_of, days)
     deleted = workspace.materialize(spark, deleted, workspace.sub(out, "deleted"))
+    deleted.agg(F.count("*").alias("deleted_products")).write.mode("overwrite").parquet(workspace.sub(out, "deleted_count"))
     kept_p.write.mode("overwrite").parquet(workspace.sub(out, "products"))
     kept_m.write.mode("overwrite").parquet(workspace.sub(out, "product_metrics"))
     return deleted
@@ -416,11 +421,11 @@ def research_run(spark: SparkSession, data_dir: str, run_id: int | None = None,
 
 def scheduled_research(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
                        out_dir: str | None = None) -> DataFrame:
-    """The scheduled entry points due at ``as_of`` (daily, weekly, hourly), run and reported one row each."""
+    """The daily, weekly and hourly entry points, each run as of its last due time up to ``as_of``; one row each."""
     from shelfscope.plans import schedule
     r = _research()
     out = out_dir or workspace.new_run_dir(spark, "scheduled_research")
-    return schedule.run_due(spark, r.Tables.load(spark, data_dir), as_of, out)
+    return schedule.run_entries(spark, r.Tables.load(spark, data_dir), schedule.latest_due(as_of), out)
 
 
 # ---------------------------------------------------------------- prompts
@@ -454,3 +459,11 @@ def conform_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime = co
 def score_movers(spark: SparkSession, data_dir: str, k: int = config.TOP_OPPORTUNITIES_K) -> DataFrame:
     """Products whose opportunity score rose most between their two newest analyses."""
     return reports.score_movers(_t(spark, data_dir, "products"), _t(spark, data_dir, "product_metrics"), k)
+
+
+def keyword_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                  out_dir: str | None = None) -> DataFrame:
+    """Every keyword with the products it was found for; also written as the keywords table under ``out_dir``."""
+    out = out_dir or workspace.new_run_dir(spark, "keyword_index")
+    return workspace.materialize(spark, scoring.keyword_index(_t(spark, data_dir, "responses"), _t(spark, data_dir, "products")),
+                                 workspace.sub(out, "keywords"))

@@ -321,14 +321,7 @@ def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | Non
     notice = workspace.materialize(spark, run_notification(session, union, summary, report, as_of),
                                    workspace.sub(out_dir, "notification"))
     notification_outbox_rows(notice, as_of).write.mode("append").parquet(workspace.sub(out_dir, "outbox"))
-    ledger = ordering.with_scalars(
-        ordering.with_scalars(session.select("id", "session_name", "platforms", "keywords_searched", "created_at"),
-                              summary.select("high_opportunity")),
-        union.agg(F.count(F.lit(1)).alias("found")))
-    ledger = (ledger.select("id", F.coalesce("session_name", workflow_id(F.col("created_at"))).alias("session_name"),
-                      "platforms", "keywords_searched", F.col("found").cast("int").alias("products_found"),
-                      F.col("high_opportunity").cast("int").alias("opportunities_identified"),
-                      F.lit("completed").alias("status"), "created_at",
-                      timeutil.ntz(as_of).alias("completed_at")))
+    ledger = run_ledger(session, union, products, metrics).withColumns(
+        {"status": F.lit("completed"), "completed_at": timeutil.ntz(as_of)})
     ledger = workspace.materialize(spark, ledger, workspace.sub(out_dir, "research_sessions"))
     return RunResult(ledger, notice, out_dir)

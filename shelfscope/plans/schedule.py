@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfscope import config, workspace
 from shelfscope.functions import timeutil
-from shelfscope.operators import alerts, listings, reports
+from shelfscope.operators import alerts, listings, ordering, reports
 from shelfscope.plans import research
 
 DAILY_AT = dt.time(9, 0)
@@ -56,36 +56,63 @@ def preset_session(sessions: DataFrame, keywords: list[str], as_of: dt.datetime)
 
 
 def preset_captures(t: research.Tables, session: DataFrame, categories: list[str]) -> DataFrame:
-    """Stored captures answering the preset plan's searches, relabelled as the new run's captures."""
+    """Stored captures answering the preset plan's searches, once per category, as captures of the new run.
+
+    Pages match a planned search by address, store catalogues by keyword.
+    Every pair of capture and category gets an id of its own, in the order of
+    the stored ones.
+    """
     plan = listings.search_plan(session, categories)
     urls = listings.search_urls(plan).where(F.col("url").isNotNull())
-    wanted = plan.join(urls.select("run_id", "search_order", "url"), ["run_id", "search_order"]).select(
-        "run_id", "category", "url").distinct()
-    pages = t.captures.drop("run_id", "category").join(wanted, "url")
-    return pages.select(*t.captures.columns)
+    pages = plan.join(urls.select("run_id", "search_order", "url"), ["run_id", "search_order"]).select(
+        "run_id", "category", "category_pos", "url").distinct()
+    stores = plan.where(F.col("platform") == "shopify").select("run_id", "category_pos", "keyword").distinct()
+    stored = t.captures.drop("run_id")
+    found = stored.where(F.col("source") != "shopify").drop("category").join(pages, "url").unionByName(
+        stored.where(F.col("source") == "shopify").join(stores, "keyword"))
+    new_id = F.col("capture_id") * len(categories) + F.col("category_pos") - 1
+    return found.withColumn("capture_id", new_id).select(*t.captures.columns)
+
+
+def delivered_since(t: research.Tables, session: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
+    """Rows that adapters delivered in the ``days`` before ``as_of``, as rows of the new run."""
+    now = timeutil.ntz(as_of)
+    rows = t.listings.where((F.col("collected_at") > now - F.make_dt_interval(F.lit(days))) & (F.col("collected_at") <= now))
+    return ordering.with_scalars(rows.drop("run_id"), session.select(F.col("id").alias("run_id"))).select(*t.listings.columns)
 
 
 def run_preset(spark: SparkSession, t: research.Tables, entry: str, keywords: list[str], categories: list[str],
-               as_of: dt.datetime, out_dir: str) -> DataFrame:
+               days: int, as_of: dt.datetime, out_dir: str) -> DataFrame:
     session = workspace.materialize(spark, preset_session(t.sessions, keywords, as_of),
                                   workspace.sub(out_dir, "preset_session"))
-    caps = preset_captures(t, session, categories)
-    run_tables = research.Tables(t.products, t.metrics, t.responses, t.listings.limit(0), caps, t.stores,
-                                 t.sessions.unionByName(session))
+    run_tables = research.Tables(t.products, t.metrics, t.responses, delivered_since(t, session, as_of, days),
+                                 preset_captures(t, session, categories), t.stores, t.sessions.unionByName(session))
     ledger = research.research_run(spark, run_tables, out_dir, None, as_of).ledger
     return ledger.select(F.lit(entry).alias("entry"), timeutil.ntz(as_of).alias("run_at"), F.col("id").alias("run_id"),
                          "products_found", "opportunities_identified", F.lit(None).cast("int").alias("alerts_sent"))
 
 
+def latest_due(as_of: dt.datetime) -> list[tuple[str, dt.datetime]]:
+    """Each entry point with the last time at or before ``as_of`` that it was due."""
+    hour = as_of.replace(minute=0, second=0, microsecond=0)
+    week = [hour - dt.timedelta(hours=h) for h in range(7 * 24 + 1)]
+    return [(entry, next(t for t in week if entry in due_entries(t))) for entry in ("daily", "weekly", "hourly")]
+
+
 def run_due(spark: SparkSession, t: research.Tables, as_of: dt.datetime, out_dir: str) -> DataFrame:
     """Run every entry point due at ``as_of``; one result row per entry run."""
+    return run_entries(spark, t, [(entry, as_of) for entry in due_entries(as_of)], out_dir)
+
+
+def run_entries(spark: SparkSession, t: research.Tables, entries: list[tuple[str, dt.datetime]], out_dir: str) -> DataFrame:
+    """Run the given entry points, each as of its own time; one result row per entry run."""
     results = []
-    for entry in due_entries(as_of):
+    for entry, as_of in entries:
         sub = workspace.sub(out_dir, entry)
         if entry == "daily":
-            results.append(run_preset(spark, t, entry, config.DAILY_KEYWORDS, config.DAILY_CATEGORIES, as_of, sub))
+            results.append(run_preset(spark, t, entry, config.DAILY_KEYWORDS, config.DAILY_CATEGORIES, 1, as_of, sub))
         elif entry == "weekly":
-            results.append(run_preset(spark, t, entry, config.WEEKLY_KEYWORDS, config.WEEKLY_CATEGORIES, as_of, sub))
+            results.append(run_preset(spark, t, entry, config.WEEKLY_KEYWORDS, config.WEEKLY_CATEGORIES, 7, as_of, sub))
         else:
             alert = workspace.materialize(
                 spark, alerts.opportunity_monitor(reports.scored_products(t.products, t.metrics), as_of),

@@ -222,15 +222,13 @@ def _cards_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield frame.astype({"capture_id": "int64", "position": "int32"})
 
 
-def page_cards(captures: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def page_cards(captures: DataFrame) -> DataFrame:
     """One row of raw strings per card of every fetched (status 200) auction or craft-market page.
 
     A page fetched once per category is stored once per category with the same
-    body; each distinct ``(source, url, body)`` is parsed once, by its smallest
-    capture id, and the cards are joined back to every capture sharing it.
-    Only page hashes and ids travel through the de-duplication shuffle. When
-    the input arrives in fewer partitions than the cluster has cores, pages
-    are spread out before parsing so that every core parses.
+    body. One shuffle by ``(source, url, body hash)`` brings such copies
+    together and spreads the pages over all shuffle partitions; each distinct
+    page is parsed once, and its cards are joined back to every capture.
 
     This module is shipped to the Python workers by value, so executors need
     no installed copy of the package.
@@ -238,13 +236,12 @@ def page_cards(captures: DataFrame, min_partitions: int | None = None) -> DataFr
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = captures.sparkSession
     pages = captures.where(F.col("source").isin("ebay", "etsy") & (F.col("status") == 200) & F.col("body").isNotNull())
-    keyed = pages.select("capture_id", "source", "url", F.md5("body").alias("_h"))
-    reps = keyed.groupBy("source", "url", "_h").agg(F.min("capture_id").alias("rep_id"))
-    owners = keyed.join(reps, ["source", "url", "_h"]).select("capture_id", "rep_id")
-    distinct_pages = pages.join(reps.select(F.col("rep_id").alias("capture_id")), "capture_id", "left_semi")
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    to_parse = distinct_pages.select("capture_id", "source", "url", "body")
-    if to_parse.rdd.getNumPartitions() < target:
-        to_parse = to_parse.repartition(target, "capture_id")
-    cards = to_parse.mapInPandas(_cards_of_batches, CARD_SCHEMA).withColumnRenamed("capture_id", "rep_id")
+    page = ["source", "url", "_h"]
+    keyed = pages.select("capture_id", "source", "url", "body", F.md5("body").alias("_h"))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct_pages = keyed.repartition(width, *page).groupBy(*page).agg(F.min(F.struct("capture_id", "body")).alias("p"))
+    cards = (distinct_pages.select("p.capture_id", "source", "url", "p.body").mapInPandas(_cards_of_batches, CARD_SCHEMA)
+             .withColumnRenamed("capture_id", "rep_id"))
+    reps = keyed.groupBy(*page).agg(F.min("capture_id").alias("rep_id"))
+    owners = keyed.select("capture_id", *page).join(reps, page).select("capture_id", "rep_id")
     return owners.join(cards, "rep_id").drop("rep_id").select(*[f.name for f in CARD_SCHEMA.fields])

@@ -9,9 +9,13 @@ from shelfscope import schemas
 from shelfscope.functions.text import strip_ws
 
 
+# A cast to double would also take words such as NaN and suffixes such as 12d.
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def store_base(url: Column) -> Column:
-    """A store address without its trailing slashes."""
-    return F.regexp_replace(url, "/+$", "")
+    """A store address without a trailing slash."""
+    return F.regexp_replace(url, "/$", "")
 
 
 def catalog_url(store_url: Column) -> Column:
@@ -56,7 +60,8 @@ def flatten_store_catalog(captures: DataFrame, stores: DataFrame) -> tuple[DataF
     items = (parsed.where(F.col("j.products").isNotNull())
              .select("capture_id", "run_id", "keyword", "url", F.posexplode("j.products").alias("pos", "p")))
     first_price = F.get(F.col("p.variants"), 0)["price"]
-    price = F.when(first_price.isNull(), F.lit(0.0)).otherwise(first_price.try_cast("double"))
+    price = (F.when(first_price.isNull(), F.lit(0.0))
+             .when(first_price.rlike(PLAIN_NUMBER), first_price.try_cast("double")))
     items = items.join(matches, "capture_id", "left")
     base = F.coalesce(F.col("store_url"), F.regexp_replace(F.col("url"), "/products\\.json$", ""))
     rows = items.select(

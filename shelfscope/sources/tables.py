@@ -25,5 +25,13 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalogue, all 16 columns with declared types, values unchanged."""
+    """The stored catalogue, all 16 columns with declared types, values unchanged.
+
+    Raises ValueError if a column of the files is missing, unknown or of another type.
+    """
+    found = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, "products")).schema}
+    declared = {f.name: f.dataType for f in schemas.TABLES["products"]}
+    if found != declared:
+        wrong = sorted(n for n in found.keys() | declared.keys() if found.get(n) != declared.get(n))
+        raise ValueError(f"products does not have its declared columns: {', '.join(wrong)}")
     return read_table(spark, data_dir, "products")

@@ -10,6 +10,7 @@ to the outbox once the window has closed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,15 +59,14 @@ def flush_payloads(spark: SparkSession, alerts_path: str, outbox_path: str, clos
     """Append one payload per window not yet announced whose end is at or before ``closed_before``
     (every remaining window when None).
 
-    Windows close in time order, so only windows after the newest one already
-    announced are ranked; Parquet statistics skip the older pair files.
+    An announced window is known by its own outbox row, so a payload and the
+    record that it was sent cannot come apart.
     """
     pairs = read_pairs(spark, alerts_path)
-    sent_path = workspace.sub(outbox_path, "_windows")
-    if workspace.exists(spark, sent_path):
-        newest = spark.read.parquet(sent_path).agg(F.max("window_start").alias("w")).first()["w"]
-        if newest is not None:
-            pairs = pairs.where(F.col("window_start") > timeutil.ntz(newest))
+    rows_path = workspace.sub(outbox_path, "rows")
+    if workspace.exists(spark, rows_path):
+        sent = spark.read.parquet(rows_path).select((F.col("created_at") - F.expr("INTERVAL 1 HOUR")).alias("window_start"))
+        pairs = pairs.join(sent.distinct(), "window_start", "left_anti")
     if closed_before is not None:
         pairs = pairs.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= closed_before)
     top = ranked_alerts(pairs)
@@ -83,8 +83,7 @@ def flush_payloads(spark: SparkSession, alerts_path: str, outbox_path: str, clos
                         {"ignoreNullFields": "false"})
     sent_at = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     per_window.select(F.lit("alerts").alias("channel"), sent_at.alias("created_at"),
-                      payload.alias("payload")).write.mode("append").parquet(workspace.sub(outbox_path, "rows"))
-    per_window.select("window_start").write.mode("append").parquet(sent_path)
+                      payload.alias("payload")).write.mode("append").parquet(rows_path)
 
 
 def stream_alerts(spark: SparkSession, products_dir: str, metrics_dir: str, state_dir: str,
@@ -96,13 +95,13 @@ def stream_alerts(spark: SparkSession, products_dir: str, metrics_dir: str, stat
                    file_stream(spark, metrics_dir, schemas.PRODUCT_METRICS), delay, threshold)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        written = workspace.materialize(spark, batch, batch_dir(alerts_path, epoch_id))
-        latest = written.agg(F.max("metric_time").alias("t")).first()["t"]
-        if latest is not None:
-            flush_payloads(spark, alerts_path, outbox, closed_before=timeutil.ntz(latest) - F.expr(f"INTERVAL {delay}"))
+        workspace.materialize(spark, batch, batch_dir(alerts_path, epoch_id))
 
-    writer = pairs.writeStream.foreachBatch(apply).option("checkpointLocation", workspace.sub(state_dir, "checkpoint"))
-    run_available(writer)
+    query = run_available(pairs.writeStream.foreachBatch(apply).option("checkpointLocation", workspace.sub(state_dir, "checkpoint")))
+    # Behind the watermark no pair can arrive any more, so these windows are complete in the table too.
+    reached = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    if reached:
+        flush_payloads(spark, alerts_path, outbox, closed_before=timeutil.ntz(dt.datetime.fromisoformat(reached.rstrip("Z"))))
 
 
 def alerts_table(spark: SparkSession, state_dir: str) -> DataFrame:

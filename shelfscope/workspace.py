@@ -56,11 +56,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def local_path(path: str) -> str:
-    """Plain file-system form of a ``file:`` URI, for Python-side file access in tests."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import schemas, workspace
 from shelfscope.operators import catalog, conform, ordering
+from shelfscope.plans import jobs
 from shelfscope.plans.ingest import ingest
 from shelfscope.sources.tables import read_table
 
@@ -103,3 +104,22 @@ def test_numbering_matches_row_number(spark, sf_small):
     mine = ordering.number_rows(p, order, partitions=5).select("id", "position")
     plain = p.select("id", F.row_number().over(Window.orderBy(*order)).alias("position"))
     assert sorted(mine.collect()) == sorted(plain.collect())
+
+
+def test_new_ids_are_consecutive_for_many_rows(spark):
+    rows = spark.range(60_000).select(F.concat(F.lit("t"), F.col("id") % 59_999).alias("title"),
+                                      F.when(F.col("id") < 59_999, "eBay").otherwise("Etsy").alias("platform"))
+    base = spark.createDataFrame([(101,)], "next_id long")
+    ids = ordering.number_ids(rows, [F.col("title"), F.col("platform")], base)
+    assert ids.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first() == (101, 60_100, 60_000)
+
+
+def test_purge_reports_its_count(spark, sf_small):
+    out = workspace.new_run_dir(spark, "test_purge")
+    deleted = jobs.purge_old_products(spark, sf_small, out_dir=out)
+    assert spark.read.parquet(workspace.sub(out, "deleted_count")).first()[0] == deleted.count() > 0
+
+
+def test_keyword_index_has_each_pair_once(spark, sf_small):
+    rows = jobs.keyword_index(spark, sf_small)
+    assert rows.count() == rows.select("keyword", "product_id").distinct().count() > 0

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope import schemas, workspace
+from shelfscope.operators import listings
 from shelfscope.plans import jobs, research, schedule
 from shelfscope.sources.tables import read_table
 
@@ -37,22 +38,53 @@ def test_schedule_runs_what_is_due(spark, sf_small):
     assert schedule.due_entries(dt.datetime(2027, 1, 4, 10, 0)) == ["weekly", "hourly"]
     assert schedule.due_entries(dt.datetime(2027, 1, 1, 9, 0)) == ["daily", "hourly"]
     assert schedule.due_entries(dt.datetime(2027, 1, 1, 9, 30)) == []
+    assert schedule.latest_due(AS_OF) == [("daily", dt.datetime(2026, 12, 31, 9)), ("weekly", dt.datetime(2026, 12, 28, 10)),
+                                          ("hourly", AS_OF)]
     rows = jobs.scheduled_research(spark, sf_small, dt.datetime(2027, 1, 1, 9, 0)).collect()
-    assert [r.entry for r in rows] == ["daily", "hourly"]
+    assert [r.entry for r in rows] == ["daily", "weekly", "hourly"]
     assert rows[0].run_id == read_table(spark, sf_small, "research_sessions").agg(F.max("id")).first()[0] + 1
 
 
 def test_scan_rejects_mismatched_types(spark):
-    path = workspace.sub(workspace.new_run_dir(spark, "test_scan"), "products.parquet")
-    bad = spark.createDataFrame([(1, "t", "eBay", 1.5)], "id long, title string, platform string, price double")
-    bad.write.parquet(path)
-    with pytest.raises(Exception):
-        spark.read.schema(schemas.PRODUCTS).parquet(path).collect()
+    folder = workspace.new_run_dir(spark, "test_scan")
+    bad = spark.createDataFrame([(1, "t", "eBay", 1.5)], "id int, title string, platform string, price double")
+    bad.write.parquet(workspace.sub(folder, "products.parquet"))
+    with pytest.raises(ValueError, match="category"):
+        jobs.scan_products(spark, folder)
+
+
+def test_preset_run_has_one_row_per_card_and_category(spark):
+    """One page of two cards, one catalogue of one product and one delivered row, in four categories."""
+    def table(name, rows):
+        fields = schemas.TABLES[name].fields
+        return spark.createDataFrame([tuple(r.get(f.name) for f in fields) for r in rows], schemas.TABLES[name])
+
+    card = ('<div class="s-item__wrapper"><h3 class="s-item__title">{0}</h3><span class="s-item__price">$5</span>'
+            '<a class="s-item__link" href="u{0}"></a></div>')
+    sessions = table("research_sessions", [])
+    session = schedule.preset_session(sessions, ["mug"], AS_OF)
+    url = listings.search_urls(listings.search_plan(session)).where("platform = 'ebay'").first().url
+    shared = {"run_id": 1, "keyword": "mug", "status": 200, "fetched_at": AS_OF}
+    captures = table("captures", [
+        {"capture_id": 1, "source": "ebay", "url": url, "category": "x", "body": card.format("a") + card.format("b"), **shared},
+        {"capture_id": 2, "source": "shopify", "url": "http://s/products.json", "body": '{"products":[{"title":"c"}]}', **shared}])
+    delivered = table("listings", [
+        {"arrival_seq": 1, "run_id": 1, "source": "amazon", "title": "d", "platform": "Amazon", "collected_at": AS_OF - age}
+        for age in (dt.timedelta(hours=1), dt.timedelta(days=2))])
+    stores = table("stores", [{"niche": "mug", "position": 1, "store_name": "s", "url": "http://s/"}])
+    t = research.Tables(table("products", []), table("product_metrics", []), table("responses", []), delivered, captures,
+                        stores, sessions)
+    out = workspace.new_run_dir(spark, "test_preset")
+    row = schedule.run_preset(spark, t, "daily", ["mug"], ["A", "B", "C", "D"], 1, AS_OF, out).first()
+    union = spark.read.parquet(workspace.sub(out, "union")).groupBy("title").count().collect()
+    assert {r.title: r["count"] for r in union} == {"a": 4, "b": 4, "c": 4, "d": 1}
+    assert row.products_found == 13
+    assert spark.read.parquet(workspace.sub(out, "ingest/new_products")).count() == 4
 
 
 def made_up_model(system, prompt, options):
     """A made-up model for the test: every reply scores 9, advice says so."""
-    if "Competition level" in prompt:
+    if "competition_level" in prompt:
         return "Highly Recommended: made-up advice for the test."
     return "Score: 9"
 
@@ -89,7 +121,7 @@ def test_scoring_rewrites_only_todays_partition(spark, sf_small):
     out = workspace.new_run_dir(spark, "test_day_partition")
     path = workspace.sub(out, "metrics")
     research.write_metrics_table(t.metrics, path)
-    local = workspace.local_path(path)
+    local = path.removeprefix("file:")
 
     def other_days():
         found = {}

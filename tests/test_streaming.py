@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfscope import oracles, workspace
+from shelfscope import workspace
 from shelfscope.operators import catalog, conform, listings
 from shelfscope.sources.tables import read_table
 from shelfscope.streaming import alerts, captures, ingest
+from tests import statements
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -71,7 +72,7 @@ def test_stream_alerts_equal_stated_sql(spark, sf_mid):
         if i != 0:
             alerts.stream_alerts(spark, pdir, mdir, state)
     alerts.flush_payloads(spark, workspace.sub(state, "alerts"), workspace.sub(state, "outbox"))
-    names, expected = rows_of_duck(duck(sf_mid), oracles.sql("stream_alerts"))
+    names, expected = rows_of_duck(duck(sf_mid), statements.sql("stream_alerts"))
     got = rows_of_spark(alerts.alerts_table(spark, state), names)
     missing, extra = diff(expected, got)
     assert not missing and not extra
