@@ -17,8 +17,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-import types
 import zlib
 from itertools import chain
 from typing import Iterator
@@ -39,9 +37,8 @@ ROUNDS = 6
 LEAST = 8
 SYMBOLS = 1 << 16
 PAIR_BITS = 20
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
 ROWS = 256
-MARKS = ".,"
 # White space that a cut before single spaces could part wrongly.
 SPACES = re.compile(r" (?:\s|$)")
 
@@ -68,47 +65,20 @@ class WordEncoder:
             raise ValueError("ids of this tokenizer need more than 16 bits")
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids[0] for m in MARKS}
         self.forget()
 
-    @classmethod
-    def of_worker(cls, path: str) -> WordEncoder:
-        """The encoder of this Python process, so that its next task finds the words of the last one."""
-        kept = sys.modules.setdefault("_word_encoders", types.ModuleType("_word_encoders")).__dict__
-        if path not in kept:
-            kept[path] = cls(path)
-        return kept[path]
-
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.firsts = np.empty(0, np.uint16), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Encode words as they stand after a space.
-
-        A letters-only word with a mark behind it is that word's ids and the
-        mark's: the tokenizer never joins the two.
-        """
-        marked = [w for w in words if w[-1] in MARKS and w[:-1].isalpha()]
-        plain = list({w for w in words if w[-1] not in MARKS or not w[:-1].isalpha()}.union(w[:-1] for w in marked) - self.known.keys())
-        if plain:
-            ids = np.concatenate([np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(
-                [" " + " ".join(plain[i:i + 500]) for i in range(0, len(plain), 500)], add_special_tokens=False)])
-            firsts = np.flatnonzero(self.opens[ids])
-            assert len(firsts) == len(plain), "a word did not begin with a space of its own"
-            self._add(plain, ids, np.diff(firsts, append=len(ids)))
-        if marked:
-            code = np.fromiter((self.known[w[:-1]] for w in marked), np.int64, len(marked))
-            size = self.firsts[code + 1] - self.firsts[code] + 1
-            last = np.cumsum(size) - 1
-            at = np.arange(last[-1] + 1) + np.repeat(self.firsts[code] - (last + 1 - size), size)
-            ids = self.ids[np.minimum(at, len(self.ids) - 1)]
-            ids[last] = [self.marks[w[-1]] for w in marked]
-            self._add(marked, ids, size)
-
-    def _add(self, words: list[str], ids: np.ndarray, size: np.ndarray) -> None:
+        """Encode words as they stand after a space."""
+        ids = np.concatenate([np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(
+            [" " + " ".join(words[i:i + 500]) for i in range(0, len(words), 500)], add_special_tokens=False)])
+        firsts = np.flatnonzero(self.opens[ids])
+        assert len(firsts) == len(words), "a word did not begin with a space of its own"
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(size)])
+        self.firsts = np.concatenate([self.firsts, len(self.ids) + np.append(firsts[1:], len(ids))])
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +178,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_fr
 
 def _write(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of_worker(path)
+        encoder = WordEncoder(path)
         first_free = encoder.tokenizer.get_vocab_size()
         part, shard, before = TaskContext.get().partitionId(), 0, 0
         docs: list[int | None] = []
