@@ -16,18 +16,18 @@ One Parquet row holds one shard: ``part`` and ``shard`` (its order), ``before``
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from itertools import chain
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope import workspace
+from shelfscope.llm.textbytes import slices, text_buffer
 
 END = 0
 # Ids in a shard before it is closed; a longer document makes a longer shard.
@@ -37,10 +37,11 @@ ROUNDS = 6
 LEAST = 8
 SYMBOLS = 1 << 16
 PAIR_BITS = 20
-REMEMBERED = 600_000
-ROWS = 256
+# Bytes of text encoded at once; a longer text is encoded alone.
+CHUNK_BYTES = 1 << 24
 # White space that a cut before single spaces could part wrongly.
-SPACES = re.compile(r" (?:\s|$)")
+SPACES = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
+LAST_MARK = r"([\p{L}\p{N}])[.,;:!?]$"
 
 SCHEMA = ("part int, shard int, before long, rules binary, lengths binary, symbols binary, doc_ids array<long>, "
           "doc_symbols array<long>, doc_tokens array<long>")
@@ -48,8 +49,16 @@ SCHEMA = ("part int, shard int, before long, rules binary, lengths binary, symbo
 
 # ---------------------------------------------------------------- ids
 
+def joined(table: np.ndarray, sizes: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given entries of ``table`` one after another, and the size of each; ``sizes`` has those of the table's entries."""
+    at, size = (np.cumsum(sizes) - sizes)[entry], sizes[entry]
+    places = np.repeat((at - np.cumsum(size) + size).astype(np.int32), size)
+    places += np.arange(len(places), dtype=np.int32)
+    return table[places], size
+
+
 class WordEncoder:
-    """Encodes texts by their words; each different word goes through the tokenizer once.
+    """Encodes texts by their words; each different word of a call goes through the tokenizer once.
 
     A byte-level tokenizer never joins a space to what stands before it, so a
     text may be cut before every single space. Texts with other runs of white
@@ -65,44 +74,60 @@ class WordEncoder:
             raise ValueError("ids of this tokenizer need more than 16 bits")
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.firsts = np.empty(0, np.uint16), np.zeros(1, np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words as they stand after a space."""
-        ids = np.concatenate([np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(
-            [" " + " ".join(words[i:i + 500]) for i in range(0, len(words), 500)], add_special_tokens=False)])
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        # In small batches: the library's results take far more memory than their ids.
+        return [np.array(e.ids, np.uint16) for i in range(0, len(texts), 32)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + 32], add_special_tokens=False)]
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words as they stand after a space, and how many each has.
+
+        A punctuation mark after a letter or digit is always encoded on its own, so words that differ only in it are
+        encoded once.
+        """
+        if not len(words):
+            return np.empty(0, np.uint16), np.empty(0, np.int64)
+        stems = pc.replace_substring_regex(words, LAST_MARK, r"\1")
+        marks = pc.if_else(pc.equal(stems, words), "", pc.utf8_slice_codeunits(words, -1)).dictionary_encode()
+        stems = stems.dictionary_encode()
+        different = stems.dictionary.to_pylist()
+        ids = np.concatenate(self._ids([" " + " ".join(different[i:i + 500]) for i in range(0, len(different), 500)]))
         firsts = np.flatnonzero(self.opens[ids])
-        assert len(firsts) == len(words), "a word did not begin with a space of its own"
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.firsts = np.concatenate([self.firsts, len(self.ids) + np.append(firsts[1:], len(ids))])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``END``, and each text's number of ids."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        split = [[] if SPACES.search(t) or any(x in t for x in self.special) else t.split(" ") for t in texts]
-        heads = [w[0] if w else t for w, t in zip(split, texts)]
-        first = [np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(heads, add_special_tokens=False)]
-        words = list(chain.from_iterable(w[1:] for w in split))
-        new = list(set(words) - self.known.keys())
-        if new:
-            self.learn(new)
-        code = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        start = self.firsts[code]
-        size = self.firsts[code + 1] - start
-        upto = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(start - upto[:-1], size)]
-        ends = upto[np.cumsum([max(len(w) - 1, 0) for w in split])].tolist()
-        out, end = [], np.array([END], np.uint16)
-        for head, a, b in zip(first, [0, *ends], ends):
-            out += [head, ids[a:b], end]
-        counts = [len(out[i]) + len(out[i + 1]) + 1 for i in range(0, len(out), 3)]
-        return np.concatenate(out), np.array(counts, np.int64)
+        assert len(firsts) == len(different), "a word did not begin with a space of its own"
+        ends = self._ids(marks.dictionary.to_pylist())
+        entry = np.stack([stems.indices.to_numpy(), len(different) + marks.indices.to_numpy()], axis=1).ravel()
+        ids, sizes = joined(np.concatenate([ids, *ends]),
+                            np.concatenate([np.diff(firsts, append=len(ids)), [len(e) for e in ends]]), entry)
+        return ids, sizes.reshape(-1, 2).sum(axis=1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``END``, and each text's number of ids. NULL counts as empty."""
+        n = len(texts)
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, SPACES)
+        for mark in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, mark))
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        first = np.asarray(words.offsets).astype(np.int64)
+        inner = np.ones(first[-1], bool)
+        inner[first[:-1]] = False
+        heads = pc.if_else(whole, texts, words.values.take(pa.array(first[:-1])))
+        rest = words.values.filter(pa.array(inner)).dictionary_encode()
+
+        # One table of ids: every different word, then what each text begins with, then the end.
+        ids, sizes = self._words(rest.dictionary)
+        begins = self._ids(heads.to_pylist())
+        sizes = np.concatenate([sizes, [len(b) for b in begins], [1]]).astype(np.int64)
+        entry = np.empty(first[-1] + n, np.int64)
+        start, end = first[:-1] + np.arange(n), first[1:] + np.arange(n)
+        middle = np.ones(len(entry), bool)
+        middle[start] = middle[end] = False
+        entry[middle] = rest.indices.to_numpy()
+        entry[start] = len(rest.dictionary) + np.arange(n)
+        entry[end] = len(sizes) - 1
+        ids, sizes = joined(np.concatenate([ids, *begins, np.array([END], np.uint16)]), sizes, entry)
+        return ids, np.add.reduceat(sizes, start)
 
 
 # ---------------------------------------------------------------- compression
@@ -202,10 +227,9 @@ def _write(path: str):
             return row
 
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(start, ROWS)
-                found, sizes = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
-                docs += rows.column(0).to_pylist()
+            for start, end, _, _ in slices(*text_buffer(batch.column(1)), CHUNK_BYTES):
+                found, sizes = encoder.encode(batch.column(1).slice(start, end - start))
+                docs += batch.column(0).slice(start, end - start).to_pylist()
                 ids.append(found)
                 counts.append(sizes)
                 if sum(map(len, ids)) >= SHARD_IDS:
