@@ -140,7 +140,7 @@ def compress(ids: np.ndarray, first_free: int, rounds: int = ROUNDS) -> tuple[np
         if len(ids) < 2 or free >= SYMBOLS:
             break
         pair = ids[:-1].astype(np.uint32) << np.uint32(16) | ids[1:]
-        bucket = (pair * np.uint32(0x9E3779B1)) >> np.uint32(32 - PAIR_BITS)
+        bucket = ((pair * np.uint32(0x9E3779B1)) >> np.uint32(32 - PAIR_BITS)).astype(np.intp)
         count = np.bincount(bucket, minlength=1 << PAIR_BITS)
         held = np.zeros(1 << PAIR_BITS, np.uint32)
         held[bucket] = pair  # of pairs that share a bucket, one
@@ -162,10 +162,10 @@ def compress(ids: np.ndarray, first_free: int, rounds: int = ROUNDS) -> tuple[np
             break
         name = np.zeros(1 << PAIR_BITS, np.uint16)
         name[chosen] = np.arange(free, free + len(chosen), dtype=np.uint32).astype(np.uint16)
-        new = name[bucket]
-        hit = np.flatnonzero((new > 0) & (held[bucket] == pair))
+        hit = np.flatnonzero((name > 0)[bucket])
+        hit = hit[held[bucket[hit]] == pair[hit]]
         ids = ids.copy()
-        ids[hit] = new[hit]
+        ids[hit] = name[bucket[hit]]
         keep = np.ones(len(ids), bool)
         keep[hit + 1] = False
         ids = ids[keep]
@@ -184,19 +184,18 @@ def rule_lengths(rules: np.ndarray, first_free: int) -> np.ndarray:
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_free: int) -> np.ndarray:
-    """The ids that any run of symbols stands for."""
+    """The ids that any run of symbols stands for; the rules' lengths tell where each id goes."""
     size = np.concatenate([np.ones(first_free, np.int64), lengths])
-    while len(symbols) and int(symbols.max()) >= first_free:
+    width = size[symbols]
+    at = np.cumsum(width) - width
+    out = np.empty(int(width.sum()), symbols.dtype)
+    while len(symbols):
         rule = symbols >= first_free
-        wide = np.where(rule, 2, 1)
-        at = np.cumsum(wide) - wide
-        out = np.empty(int(wide.sum()), symbols.dtype)
         out[at[~rule]] = symbols[~rule]
-        pairs = rules[symbols[rule].astype(np.int64) - first_free]
-        out[at[rule]], out[at[rule] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = out
-    assert size[symbols.astype(np.int64)].sum() == len(symbols)
-    return symbols
+        left, right = rules[symbols[rule].astype(np.int64) - first_free].T
+        at = at[rule]
+        symbols, at = np.concatenate([left, right]), np.concatenate([at, at + size[left]])
+    return out
 
 
 # ---------------------------------------------------------------- files
