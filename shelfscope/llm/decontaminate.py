@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.textbytes import BASE, Hasher, mix, slices, text_buffer, word_bounds
+from shelfscope.llm.textbytes import BASE, Hasher, mix, returning_memory, slices, text_buffer, word_bounds
 
 WINDOW = 13
 CHANGES = 2
@@ -111,16 +111,16 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Data
     items = (benchmark.where("item_id is not null").groupBy(F.lower("text").alias("text"))
              .agg(F.min(F.col("item_id").cast("long")).alias("id")).select("id", "text"))
     schema = "seed long, id long, word long, length long, near binary"
-    tests = items.mapInArrow(_seeds(1, None), schema).select(
+    tests = items.mapInArrow(returning_memory(_seeds(1, None)), schema).select(
         "seed", F.col("id").alias("item_id"), F.col("word").alias("item_word"), F.col("length").alias("item_length"),
         F.col("near").alias("item_near"))
     table = np.zeros(FILTER_BITS // 8, np.uint8)
     bits = np.array([r[0] for r in tests.select(F.expr(f"seed & {FILTER_BITS - 1}")).distinct().collect()], np.int64)
     np.bitwise_or.at(table, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
     training = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.lower("text").alias("text"))
-    met = training.mapInArrow(_seeds(2, table), schema).withColumnRenamed("id", "doc_id").join(tests, "seed")
+    met = training.mapInArrow(returning_memory(_seeds(2, table)), schema).withColumnRenamed("id", "doc_id").join(tests, "seed")
     found = met.select("doc_id", "item_id", "word", "item_word", "item_length", "near", "item_near").mapInArrow(
-        _verify, "doc_id long, item_id long, shift long, first long, end long")
+        returning_memory(_verify), "doc_id long, item_id long, shift long, first long, end long")
     return found.groupBy("doc_id", "item_id", "shift").agg(F.min("first").alias("first"), F.max("end").alias("end")).select(
         "doc_id", "item_id", F.col("first").alias("first_word"), (F.col("end") - 1).alias("last_word"),
         (F.col("first") - F.col("shift")).alias("item_word"))

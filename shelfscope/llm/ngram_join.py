@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import workspace
 from shelfscope.llm.grouping import connected, sorted_runs
-from shelfscope.llm.textbytes import Hasher, mix, ngrams, slices, text_buffer, word_bounds
+from shelfscope.llm.textbytes import Hasher, mix, ngrams, returning_memory, slices, text_buffer, word_bounds
 
 WORDS_PER_GRAM = 5
 THRESHOLD = 0.8
@@ -173,7 +173,8 @@ def ngram_join(spark: SparkSession, docs: DataFrame, work_dir: str, threshold: f
     bands = bands_for(threshold, rows, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     signed = workspace.materialize(
-        spark, texts.mapInArrow(_signatures(bands, rows, n), "doc_id long, text_key long, bands array<long>"),
+        spark, texts.mapInArrow(returning_memory(_signatures(bands, rows, n)),
+                                "doc_id long, text_key long, bands array<long>"),
         workspace.sub(work_dir, "signed"))
     usable = signed.where("doc_id is not null and text_key is not null")
     nodes = workspace.materialize(
@@ -195,11 +196,11 @@ def ngram_join(spark: SparkSession, docs: DataFrame, work_dir: str, threshold: f
 
     wanted = nodes.join(meets.select("text_key").distinct(), "text_key", "left_semi")
     sets = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(
-        _gram_sets(n), "text_key long, grams binary")
+        returning_memory(_gram_sets(n)), "text_key long, grams binary")
     members = wanted.select("text_key", "copies", "bands").join(sets, "text_key")
     order = ["band", "bucket", "lo", "hi"]
     found = (meets.join(members, "text_key").repartition(*order).sortWithinPartitions(*order)
-             .mapInArrow(_compare(threshold), "text_key long, texts long, documents long, member long"))
+             .mapInArrow(returning_memory(_compare(threshold)), "text_key long, texts long, documents long, member long"))
     found = workspace.materialize(spark, found, workspace.sub(work_dir, "found"))
 
     roots = connected(spark, found.select(F.col("text_key").alias("a"), F.col("member").alias("b")),

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.textbytes import mix, slices, text_buffer
+from shelfscope.llm.textbytes import mix, returning_memory, slices, text_buffer
 
 LABELLED = 8_000
 UNLABELLED = 8_000
@@ -153,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
               .unionByName(ids.where("label is null").orderBy(drawn, "doc_id").limit(unlabelled)))
     rows = (docs.select("doc_id", *COLUMNS).join(F.broadcast(sample), "doc_id")
             .select(*COLUMNS, F.coalesce("label", F.lit(-1)).cast("int").alias("label"), drawn.alias("drawn"), "doc_id"))
-    found = rows.select(*COLUMNS, "label").mapInArrow(_views, "label int, features binary").toArrow()
+    found = rows.select(*COLUMNS, "label").mapInArrow(returning_memory(_views), "label int, features binary").toArrow()
     if not found.num_rows:
         return None
     y = found.column("label").to_numpy()
@@ -192,7 +192,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_F
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(score >= keep_from)],
                                              ["doc_id", "score", "keep"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *COLUMNS).mapInArrow(
-        run, "doc_id long, score double, keep boolean")
+        returning_memory(run), "doc_id long, score double, keep boolean")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -203,4 +203,4 @@ def good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_F
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(_scores(models, batch, columns) >= keep_from))
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(returning_memory(run), docs.schema)

@@ -7,7 +7,8 @@ millions of bytes per second, and memory follows the slice, not the column.
 
 from __future__ import annotations
 
-from typing import Iterator
+import ctypes
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,21 @@ BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+def returning_memory(run: Callable) -> Callable:
+    """``run`` (a function for ``mapInArrow``), followed by giving the memory it freed back to the system.
+
+    Spark keeps idle Python workers for later tasks. Without this, each of them holds on to the most that any task
+    before has needed.
+    """
+    def then_trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+    return then_trim
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and each row's start (one more entry than rows); NULL counts as empty."""
     column = pc.fill_null(column, "")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope import workspace
-from shelfscope.llm.textbytes import slices, text_buffer
+from shelfscope.llm.textbytes import returning_memory, slices, text_buffer
 
 END = 0
 # Ids in a shard before it is closed; a longer document makes a longer shard.
@@ -248,7 +248,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     (rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_write(source), SCHEMA).write.mode("errorifexists").parquet(path))
+     .mapInArrow(returning_memory(_write(source)), SCHEMA).write.mode("errorifexists").parquet(path))
 
 
 def _documents(first_free: int):
@@ -280,7 +280,7 @@ def read_documents(spark: SparkSession, path: str, vocabulary: int = 50257) -> D
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
     placed = shards.join(F.broadcast(offsets), "part").select(
         "rules", "lengths", "symbols", "doc_ids", "doc_tokens", (F.col("before") + F.col("offset")).alias("start"))
-    return placed.mapInArrow(_documents(vocabulary), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.mapInArrow(returning_memory(_documents(vocabulary)), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def read_ids(shard: dict, document: int, vocabulary: int = 50257) -> np.ndarray:
