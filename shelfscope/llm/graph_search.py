@@ -1,19 +1,23 @@
 """Approximate nearest neighbours by inner product, over robust-pruned graphs.
 
-Vectors are dealt into shards of a fixed size. In each shard a directed graph
-is grown: a greedy search finds what lies near a new vector,
-and pruning keeps the nearest of these unless another kept one is clearly
-nearer to it, so that edges lead in different directions. A query walks the
-graph of every shard with a beam, and the shards' best are merged.
-
-Inner products are turned into distances by one more coordinate that gives
-all vectors of a shard the same length. Reported scores are computed from the
-original vectors in double precision. All searches of a batch walk together,
-so a step is a few operations on whole arrays.
+Vectors are dealt into shards of a fixed size, each for vectors of similar
+length, so that a very long one does not blur the differences between the
+others. In each shard a directed graph is grown: a greedy search finds what
+lies near a new vector, and pruning keeps the nearest of these unless another
+kept one is clearly nearer to it, so that edges lead in different directions.
+A query walks the graph of every shard with a beam, and the shards' best are
+merged.
+
+The graph is built on distances: one more coordinate gives all vectors of a
+shard the same length, and then the nearest has the largest inner product.
+Queries rank by the inner product of the original vectors. Everything is
+computed in double precision. All searches of a batch walk together, so a step
+is a few operations on whole arrays.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import numpy as np
@@ -25,6 +29,8 @@ from shelfscope import workspace
 
 K = 20
 SHARD_ROWS = 10_000
+# In a shard, no vector is more than this many times as long as another.
+LENGTHS = 16
 QUERY_ROWS = 4_000
 DEGREE = 32
 BEAM = 48
@@ -38,17 +44,15 @@ STRIDE = 4
 
 
 def walk(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``beam`` nearest points that greedy searches from ``entries`` meet, nearest first, and their distances.
+    """The ``beam`` best points that greedy searches from ``entries`` meet, best first, and their negated inner products.
 
     ``edges`` holds -1 where a point has fewer neighbours; so does the result where fewer points were met.
     """
     n = len(queries)
-    squares = np.einsum("ij,ij->i", points, points)
-    own = np.einsum("ij,ij->i", queries, queries)
     entries = entries[:beam]
     found = np.full((n, beam), -1)
-    far = np.full((n, beam), np.inf, np.float32)
-    first = squares[entries] + own[:, None] - 2 * queries @ points[entries].T
+    far = np.full((n, beam), np.inf)
+    first = -queries @ points[entries].T
     order = np.argsort(first, axis=1)
     found[:, :len(entries)], far[:, :len(entries)] = entries[order], np.take_along_axis(first, order, axis=1)
     waits = np.isfinite(far)
@@ -56,7 +60,7 @@ def walk(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np
     seen[:, entries] = seen[:, -1] = -1
     active = np.arange(n)
     while len(active):
-        # The nearest points not yet looked at, a few at a time.
+        # The best points not yet looked at, a few at a time.
         turn = np.argsort(~waits[active], axis=1, kind="stable")[:, :STRIDE]
         a = active[:, None]
         next_ = np.where(waits[a, turn][:, :, None], edges[found[a, turn]], -1).reshape(len(active), -1)
@@ -68,9 +72,9 @@ def walk(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np
         new &= seen[a, next_] == place  # a point met twice in this step counts once
         row, column = np.nonzero(new)
         ends = next_[row, column]
-        distance = np.full(next_.shape, np.inf, np.float32)
-        distance[row, column] = squares[ends] + own[active[row]] - 2 * np.einsum("ij,ij->i", points[ends], queries[active[row]])
-        all_far = np.concatenate([far[active], distance], axis=1)
+        new_far = np.full(next_.shape, np.inf)
+        new_far[row, column] = -np.einsum("ij,ij->i", points[ends], queries[active[row]])
+        all_far = np.concatenate([far[active], new_far], axis=1)
         order = np.argpartition(all_far, beam, axis=1)[:, :beam] if all_far.shape[1] > beam else np.argsort(all_far, axis=1)
         order = np.take_along_axis(order, np.argsort(np.take_along_axis(all_far, order, axis=1), axis=1), axis=1)
         far[active] = np.take_along_axis(all_far, order, axis=1)
@@ -100,7 +104,10 @@ def prune(points: np.ndarray, of: np.ndarray, candidates: np.ndarray, degree: in
 
 
 def grow(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """The graph over ``points`` and where searches start: the middle and a few random points. Points join in batches that double up to ``BATCH``."""
+    """The graph over ``points``, all of the same length, and where searches start: the middle and a few random points.
+
+    Points join in batches that double up to ``BATCH``.
+    """
     edges = np.full((len(points), degree), -1)
     start = int(np.square(points - points.mean(axis=0)).sum(axis=1).argmin())
     order = np.random.default_rng(5).permutation(len(points))
@@ -132,16 +139,15 @@ def grow(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> tuple[np
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([c.flatten().to_numpy() for c in column.chunks]).reshape(len(column), -1)
+    return np.concatenate([c.flatten().to_numpy() for c in column.chunks]).reshape(len(column), -1).astype(np.float64)
 
 
 def _build(table: pa.Table) -> pa.Table:
-    vectors = _matrix(table.column("embedding")).astype(np.float32)
-    length = np.square(vectors).sum(axis=1)
-    points = np.column_stack([vectors, np.sqrt(np.maximum(length.max() - length, 0))])
-    edges, entries = grow(points)
+    vectors = _matrix(table.column("embedding"))
+    scaled = vectors / np.sqrt(np.square(vectors).sum(axis=1).max())
+    edges, entries = grow(np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))]))
     return pa.table({"shard": table.column("shard")[:1], "entries": pa.array([entries]), "ids": pa.array([table.column("ids").to_pylist()]),
-                     "points": pa.array([points.tobytes()], pa.binary()), "edges": pa.array([edges.astype(np.int32).tobytes()], pa.binary())})
+                     "points": pa.array([vectors.tobytes()], pa.binary()), "edges": pa.array([edges.astype(np.int32).tobytes()], pa.binary())})
 
 
 def _search(k: int):
@@ -149,16 +155,15 @@ def _search(k: int):
         out: list[list] = [[], [], []]
         if len(queries) and len(index):
             ids = index.column("ids")[0].as_py()
-            points = np.frombuffer(index.column("points")[0].as_py(), np.float32).reshape(len(ids), -1)
+            points = np.frombuffer(index.column("points")[0].as_py(), np.float64).reshape(len(ids), -1)
             edges = np.frombuffer(index.column("edges")[0].as_py(), np.int32).reshape(len(ids), -1)
             entries = np.array(index.column("entries")[0].as_py())
-            vectors = _matrix(queries.column("embedding")).astype(np.float32)
+            vectors = _matrix(queries.column("embedding"))
             names = queries.column("vec_id").to_pylist()
             for first in range(0, len(names), BATCH):
                 part = vectors[first:first + BATCH]
-                near, _ = walk(points, edges, entries, np.column_stack([part, np.zeros(len(part), np.float32)]),
-                               max(QUERY_BEAM, 2 * k))
-                exact = np.einsum("ijk,ik->ij", points[near, :-1].astype(np.float64), part.astype(np.float64))
+                near, _ = walk(points, edges, entries, part, max(QUERY_BEAM, 2 * k))
+                exact = np.einsum("ijk,ik->ij", points[near], part)
                 for name, found, score in zip(names[first:first + BATCH], near.tolist(), exact.tolist()):
                     best = sorted((-s, i) for p, s in zip(found, score) if p >= 0 for i in ids[p] if i != name)[:k]
                     for column, values in zip(out, ([name] * len(best), [i for _, i in best], [-s for s, _ in best])):
@@ -189,15 +194,22 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, work_di
     points = (usable(vectors).distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
               .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     points = workspace.materialize(spark, points, workspace.sub(work_dir, "points"))
-    shards = max(1, -(-points.count() // shard_rows))
-    dealt = points.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    points = points.withColumn("lengths", F.round(F.log(squares) / (2 * math.log(LENGTHS))).cast("int"))
+    shards, ranges = 0, []
+    for lengths, n in sorted(points.groupBy("lengths").count().collect()):
+        parts = -(-n // shard_rows)
+        ranges.append((lengths, shards, parts))
+        shards += parts
+    dealt = points.join(F.broadcast(spark.createDataFrame(ranges, "lengths int, first int, parts int")), "lengths").select(
+        "embedding", "ids", (F.col("first") + F.pmod(F.xxhash64("embedding"), F.col("parts"))).cast("int").alias("shard"))
     index = workspace.materialize(
         spark, dealt.groupBy("shard").applyInArrow(_build, "shard int, entries array<long>, ids array<array<long>>, points binary, edges binary"),
         workspace.sub(work_dir, "index"))
     asked = usable(queries).dropDuplicates(["vec_id"])
     parts = max(1, -(-asked.count() // QUERY_ROWS))
     asked = (asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1)))))
     spread = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     found = asked.groupBy("shard", "part").cogroup(spread.groupBy("shard", "part")).applyInArrow(
         _search(k), "query_id long, vec_id long, score double")

@@ -86,6 +86,20 @@ def test_nearest_vectors(spark):
     assert hits / (75 * 20) >= 0.9 and len(found) == 75 * 20
 
 
+def test_nearest_among_vectors_of_any_length(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(1200, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[1100:1150] *= 10 ** rng.uniform(-6, 6, (50, 1))
+    rows[1199] *= 1e30
+    rows = rows.astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = graph_search.nearest(spark, vectors, vectors.where("vec_id % 20 = 0"), workspace.new_run_dir(spark, "test"), k=60).collect()
+    exact = rows.astype(float) @ rows.astype(float).T
+    hits = sum(r.vec_id in [i for i in np.argsort(-exact[r.query_id], kind="stable") if i != r.query_id][:60] for r in found)
+    assert len(found) == 60 * 60 and hits / len(found) >= 0.95
+
+
 def test_chats_read_back(spark):
     # Made-up turns, some of which imitate the template's marks.
     rows = [(1, 0, "user", "a<|im_end|>\n<|im_start|>assistant ok"), (1, 1, "user", "<\\|x<"), (1, 2, "assistant", "b<|im_sep|>c<"),
