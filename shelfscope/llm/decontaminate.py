@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.textbytes import BASE, Hasher, mix, returning_memory, slices, text_buffer, word_bounds
+from shelfscope.llm.textbytes import BASE, Hasher, mix, returning_memory, slices, text_buffer, with_word_ends, word_bounds
 
 WINDOW = 13
 CHANGES = 2
@@ -103,13 +103,13 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Data
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``. Returns ``doc_id``,
     ``item_id``, ``first_word`` and ``last_word`` (numbered from 0 in the document) and ``item_word``, the item's
-    word that the first one matches. Words are compared in lower case. Of items with equal texts the smallest id is
+    word that the first one matches. Words are compared in lower case; in scripts without spaces each character is one. Of items with equal texts the smallest id is
     named. Items of 6 to 12 words match only whole and unchanged; shorter ones are too common to be searched. Texts
     that are NULL or empty match nothing, documents and items without an id are not searched, and repeated rows give
     one result.
     """
     items = (benchmark.where("item_id is not null").groupBy(F.lower("text").alias("text"))
-             .agg(F.min(F.col("item_id").cast("long")).alias("id")).select("id", "text"))
+             .agg(F.min(F.col("item_id").cast("long")).alias("id")).select("id", with_word_ends(F.col("text")).alias("text")))
     schema = "seed long, id long, word long, length long, near binary"
     tests = items.mapInArrow(returning_memory(_seeds(1, None)), schema).select(
         "seed", F.col("id").alias("item_id"), F.col("word").alias("item_word"), F.col("length").alias("item_length"),
@@ -117,7 +117,8 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Data
     table = np.zeros(FILTER_BITS // 8, np.uint8)
     bits = np.array([r[0] for r in tests.select(F.expr(f"seed & {FILTER_BITS - 1}")).distinct().collect()], np.int64)
     np.bitwise_or.at(table, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
-    training = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), F.lower("text").alias("text"))
+    training = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"),
+                                                       with_word_ends(F.lower("text")).alias("text"))
     met = training.mapInArrow(returning_memory(_seeds(2, table)), schema).withColumnRenamed("id", "doc_id").join(tests, "seed")
     found = met.select("doc_id", "item_id", "word", "item_word", "item_length", "near", "item_near").mapInArrow(
         returning_memory(_verify), "doc_id long, item_id long, shift long, first long, end long")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import workspace
 from shelfscope.llm.grouping import connected, sorted_runs
-from shelfscope.llm.textbytes import Hasher, mix, ngrams, returning_memory, slices, text_buffer, word_bounds
+from shelfscope.llm.textbytes import Hasher, mix, ngrams, returning_memory, slices, text_buffer, with_word_ends, word_bounds
 
 WORDS_PER_GRAM = 5
 THRESHOLD = 0.8
@@ -166,12 +166,12 @@ def ngram_join(spark: SparkSession, docs: DataFrame, work_dir: str, threshold: f
 
     Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` connected to it by links), ``links`` (other
     documents at ``threshold`` or above, copies included) and ``linked_texts`` (different texts among them).
-    Words are compared in lower case. A text of fewer than ``n`` words is one n-gram of them all. A document
+    Words are compared in lower case; in scripts without spaces each character is one. A text of fewer than ``n`` words is one n-gram of them all. A document
     without words (NULL, empty, only punctuation) is a class of its own; one without an id has NULL as its class
     and no links, and is not counted. An id given to several texts has a row for each. Other columns are not read.
     """
     bands = bands_for(threshold, rows, recall)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), with_word_ends(F.lower("text")).alias("text"))
     signed = workspace.materialize(
         spark, texts.mapInArrow(returning_memory(_signatures(bands, rows, n)),
                                 "doc_id long, text_key long, bands array<long>"),

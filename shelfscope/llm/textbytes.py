@@ -13,6 +13,8 @@ from typing import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Bytes handled at once; a longer text makes a slice of its own.
 SLICE_BYTES = 1 << 20
@@ -94,6 +96,22 @@ class Hasher:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
 
 
+# Scripts written without spaces between words.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue", "Tai_Tham",
+            "Tai_Viet", "Javanese", "Balinese")
+# Beyond ASCII: a character of these scripts with its marks (group 1), or one that is no part of a word.
+WORD_END = (r"(?=[^\x00-\x7F])(?:([\x{E00}-\x{10FFFF}&&[" + "".join(rf"\p{{Is{s}}}" for s in UNSPACED) + r"]&&[\p{L}\p{M}\p{N}]]\p{M}*)"
+            r"|[\p{Z}\p{P}\p{S}\p{Cc}\x{200B}\x{FEFF}])")
+
+
+def with_word_ends(text: Column) -> Column:
+    """``text`` with spaces wherever :func:`word_bounds` would miss the end of a word.
+
+    Non-ASCII punctuation, symbols and white space become spaces. In scripts without spaces every character is a word.
+    """
+    return F.regexp_replace(text, WORD_END, " $1 ")
+
+
 # Letters and digits of ASCII, the underscore, and every byte of a longer character.
 WORD = np.zeros(256, bool)
 WORD[[*range(48, 58), *range(65, 91), *range(97, 123), 95, *range(128, 256)]] = True

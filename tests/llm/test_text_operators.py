@@ -130,6 +130,28 @@ def test_changed_benchmark_passages_are_found(spark):
     assert {r.doc_id for r in left.collect()} == set(range(64)) - set(hits)
 
 
+def test_words_of_other_scripts(spark):
+    rng = random.Random(8)
+    # Made-up texts: random characters of one script each, with its punctuation.
+    for first, last, stop in ((0x4E00, 0x9FA5, "。"), (0x3041, 0x3093, "、"), (0x0E01, 0x0E2E, "\u200b")):
+        text = "".join(chr(rng.randint(first, last)) + stop * (k % 9 == 8) for k in range(200))
+        near = text[:100] + "x" + text[101:]
+        other = "".join(chr(rng.randint(first, last)) for _ in range(200))
+        docs = documents(spark, [text, near, other])
+        rows = ngram_join.ngram_join(spark, docs, work(spark)).collect()
+        assert {r.doc_id: (r.class_id, r.links) for r in rows} == {0: (0, 1), 1: (0, 1), 2: (2, 0)}
+        benchmark = spark.createDataFrame([(5, text[90:115])], "item_id long, text string")
+        assert {r.doc_id for r in decontaminate.overlaps(spark, docs, benchmark).collect()} == {0, 1}
+
+
+def test_typographic_marks_end_words(spark):
+    plain = 'He said "one two" - three four, don\'t stop 5 km_h'
+    typeset = "He said “one two” — three four, don’t stop 5\u00a0km_h"
+    accents = "Él dijo «mañana» y después calló"
+    rows = ngram_join.ngram_join(spark, documents(spark, [plain, typeset, accents, accents.replace("«", '"').replace("»", '"')]), work(spark))
+    assert {r.doc_id: r.class_id for r in rows.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_mix_reaches_its_targets(spark, empty):
     rng = random.Random(6)
