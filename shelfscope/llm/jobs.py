@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope import workspace
-from shelfscope.llm import (decontaminate, graph_search, ngram_join, quality, repeats, source_mix, token_counts,
-                            token_store, word_language)
+from shelfscope.llm import (decontaminate, graph_search, likelihood_rules, ngram_join, quality, repeats, source_mix,
+                            token_counts, token_store, word_language)
 from shelfscope.sources.tables import table_path
 
 
@@ -60,3 +60,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token shards; per document, what is read back from them."""
     return token_store.token_store(spark, _table(spark, data_dir, "documents"), workspace.new_run_dir(spark, "stored_tokens"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counted signs of bad text, and whether it reads like the labelled good documents."""
+    good = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return likelihood_rules.judged(_table(spark, data_dir, "documents"), good)
