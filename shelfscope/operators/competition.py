@@ -9,27 +9,28 @@ value is non-empty passes:
 * its lower-cased platform differs from the probe's.
 
 The naive form is a theta self-join of the catalogue with itself. Here it is
-an equi-join with no nested loop and no pair output on the counting path:
+an inverted index on several key terms at once, with no nested loop and no pair
+output on the counting path:
 
 1. Candidates are collapsed to groups of identical ``(letters of the title,
    category, platform)`` with a weight. Only runs of ASCII letters can hold a
    term, so titles that differ in digits, punctuation or other scripts match
-   exactly the same probes.
-2. Probes are collapsed to distinct ``(terms, category)``.
-3. Every matching title contains each trigram of every term, so each probe
-   group is keyed by its *rarest* term trigram and each candidate group by all
-   of its trigrams (under its own category and under "any category"). The
-   equi-join on that key loses nothing; the ordered-substring test then runs on
-   the few candidates left.
-   Only candidate keys under some group's chosen trigram are shuffled.
+   exactly the same probes. Probes are collapsed to distinct ``(terms,
+   category)``.
+2. A term lies inside one word. So the terms are first matched with the
+   catalogue's distinct words, and every candidate group is posted under the
+   terms that its words contain.
+3. A probe group is looked up by its category and its ``KEY_TERMS`` rarest terms
+   together. A candidate group could answer to very many combinations of its
+   terms; they are built term by term, and only those go on that some probe
+   begins with. The join on the whole key loses nothing, and the ordered-substring
+   test then runs on few groups beside the true matches.
 4. Probes without terms need no title test and are answered from per-category
    and per-platform totals.
 5. The platform test is applied last: counts are kept per candidate platform,
    and a probe's count is the total minus its own platform's share.
 
-A trigram held by many candidates is split into salt buckets sized from the
-trigram frequencies, so a popular product type spreads over many tasks;
-other skewed keys (a category, a title shape) are split at run time by
+Skewed keys (a popular word, a category, a title shape) are split at run time by
 adaptive execution, and the collapsed groups keep every join input small.
 """
 
@@ -38,7 +39,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope import config
+from shelfscope import config, workspace
 from shelfscope.functions import text
 
 
@@ -95,37 +96,70 @@ def candidate_groups(catalog: DataFrame) -> DataFrame:
         .groupBy("norm", "ccat", "cplat").agg(F.count(F.lit(1)).alias("w")))
 
 
-def _candidate_keys(groups: DataFrame) -> DataFrame:
-    """Each candidate group once per (trigram, category key): its own category and 'any category'.
-
-    The groups are first spread evenly over the shuffle partitions: the
-    explosion is CPU-bound, and the groups are already de-duplicated, so this
-    small shuffle lets every core share it.
-    """
-    n = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = groups.repartition(n).select(
-        "norm", "ccat", "cplat", "w",
-        F.explode(trigrams(F.col("norm"))).alias("tri"),
-        F.explode(F.array(
-            F.struct(F.lit(True).alias("anycat"), F.lit("").alias("kcat")),
-            F.when((F.col("ccat").isNotNull()) & (F.col("ccat") != ""),
-                   F.struct(F.lit(False).alias("anycat"), F.col("ccat").alias("kcat"))),
-        )).alias("k"),
-    )
-    return keyed.where(F.col("k").isNotNull()).select(
-        "tri", F.col("k.anycat").alias("anycat"), F.col("k.kcat").alias("kcat"), "norm", "ccat", "cplat", "w")
+# Terms of a probe that form its key in the index.
+KEY_TERMS = 3
 
 
-# Key terms are ASCII letters only, so there are at most 26**3 distinct term trigrams: the frequency
-# table has a proven size bound and is broadcast.
-MAX_TRIGRAMS = 26 ** 3
-# Candidate groups per salt bucket of a trigram block.
-SALT_TARGET = 500
+def contained_terms(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per word that holds any of ``terms``: ``word`` and ``held``, an array of ``(freq, term)``.
 
-
-def trigram_frequencies(keys: DataFrame) -> DataFrame:
-    """Number of candidate groups holding each trigram (at most ``MAX_TRIGRAMS`` rows)."""
-    return keys.where(F.col("anycat")).groupBy("tri").agg(F.count(F.lit(1)).alias("freq"))
+    ``words`` has ``word`` and its number of groups, ``n``. ``freq`` sums it over all words that contain the term. A
+    word that contains a term contains its rarest trigram. There are at most 26**3 trigrams, so their frequencies
+    are broadcast.
+    """
+    by_tri = words.select("word", "n", F.explode(trigrams(F.col("word"))).alias("tri"))
+    rare = F.broadcast(by_tri.groupBy("tri").agg(F.count(F.lit(1)).alias("words")))
+    rated = terms.select("term", F.explode(trigrams(F.col("term"))).alias("tri")).join(rare, "tri")
+    # A term with a trigram that no word has lies in no word; the join on words then finds nothing.
+    keyed = rated.groupBy("term").agg(F.min(F.struct("words", "tri"))["tri"].alias("tri"))
+    pairs = keyed.join(by_tri, "tri").where(F.contains("word", "term"))
+    freq = pairs.groupBy("term").agg(F.sum("n").alias("freq"))
+    return pairs.join(freq, "term").groupBy("word").agg(F.collect_set(F.struct("freq", "term")).alias("held"))
+
+
+def postings(groups: DataFrame, held: DataFrame) -> DataFrame:
+    """Candidate groups with ``has``: the probe terms that their words contain, rarest first."""
+    words = groups.select("norm", "ccat", "cplat", "w", F.explode(_words(F.col("norm"))).alias("word"))
+    return words.join(held, "word").groupBy("norm", "ccat", "cplat", "w").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("held")))).alias("has"))
+
+
+def _words(norm: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(norm, F.lit("[a-z]{3,}"), 0))
+
+
+def keyed_probes(probe_groups: DataFrame, held: DataFrame) -> DataFrame:
+    """Probe groups with ``keys``, their rarest terms in the order of :func:`postings`. Those with a term that no word has are gone."""
+    freq = held.select(F.explode("held").alias("h")).select("h.*").distinct()
+    rated = probe_groups.select("terms_key", "pcat", "terms", F.explode(F.array_distinct("terms")).alias("term")).join(freq, "term")
+    found = rated.groupBy("terms_key", "pcat", "terms").agg(F.array_sort(F.collect_list(F.struct("freq", "term"))).alias("all"))
+    return found.where(F.size("all") == F.size(F.array_distinct("terms"))).select(
+        "terms_key", "pcat", "terms", F.slice("all", 1, KEY_TERMS)["term"].alias("keys"))
+
+
+def compared_groups(probe_groups: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of (probe group with terms, candidate group) that agree in category and in the probe's rarest terms."""
+    words = groups.select(F.explode(_words(F.col("norm"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Both tables are read several times; written once, they also keep the plan short.
+    spark, work_dir = groups.sparkSession, workspace.new_run_dir(groups.sparkSession, "competitors")
+    held = contained_terms(words, probe_groups.select(F.explode("terms").alias("term")).distinct())
+    held = workspace.materialize(spark, held, workspace.sub(work_dir, "terms_by_word"))
+    asked = workspace.materialize(spark, keyed_probes(probe_groups, held), workspace.sub(work_dir, "probes"))
+    # A candidate answers under its own category and, for probes without one, under none.
+    found = postings(groups, held).select(
+        "norm", "ccat", "cplat", "w", "has", F.lit("").alias("key"), F.lit(0).alias("at"),
+        F.explode(F.array_distinct(F.array(F.lit(""), F.coalesce("ccat", F.lit(""))))).alias("pcat"))
+    for depth in range(1, KEY_TERMS + 1):
+        rest = F.slice("has", F.col("at") + 1, F.size("has") - F.col("at"))
+        next_keys = F.transform(rest, lambda t, i: F.struct(
+            F.concat_ws(" ", F.nullif("key", F.lit("")), t["term"]).alias("key"), (F.col("at") + i + 1).alias("at")))
+        if depth > 1:  # a shorter key may be whole already
+            next_keys = F.array_append(next_keys, F.struct("key", "at"))
+        begun = asked.select("pcat", F.array_join(F.slice("keys", 1, depth), " ").alias("key")).distinct()
+        found = found.select("norm", "ccat", "cplat", "w", "has", "pcat", F.explode(next_keys).alias("next")).select(
+            "norm", "ccat", "cplat", "w", "has", "pcat", "next.*").join(begun, ["pcat", "key"], "left_semi")
+    return asked.select("terms_key", "pcat", "terms", F.array_join("keys", " ").alias("key")).join(
+        found.drop("has", "at"), ["pcat", "key"])
 
 
 def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame | None = None) -> DataFrame:
@@ -135,30 +169,8 @@ def matched_groups(catalog: DataFrame, probe_rows: DataFrame, groups: DataFrame
     """
     probe_groups = (probe_rows.where(F.size("terms") > 0)
                     .select("terms", "terms_key", "pcat").dropDuplicates(["terms_key", "pcat"]))
-    probe_tris = probe_groups.select(
-        "terms_key", "pcat", "terms", F.explode(trigrams(F.col("terms_key"))).alias("tri"))
-    # Candidates are counted and joined only under trigrams that some probe has (at most MAX_TRIGRAMS rows).
-    keys = _candidate_keys(groups if groups is not None else candidate_groups(catalog)).join(
-        F.broadcast(probe_tris.select("tri").distinct()), "tri", "left_semi")
-    freq = F.broadcast(trigram_frequencies(keys))
-    rated = probe_tris.join(freq, "tri", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
-    chosen = rated.groupBy("terms_key", "pcat").agg(F.min(F.struct("freq", "tri", "terms")).alias("c"))
-    chosen = chosen.select(
-        "terms_key", "pcat", F.col("c.tri").alias("tri"), (F.col("pcat") == "").alias("anycat"),
-        F.col("pcat").alias("kcat"), F.col("c.terms").alias("terms"))
-    # Only trigrams some probe group chose can match; that set is bounded by 26**3 rows and is broadcast,
-    # so candidate keys under every other trigram are dropped before the shuffle.
-    needed = keys.join(F.broadcast(chosen.select("tri").distinct()), "tri", "left_semi")
-    # A hot trigram is split over several salt buckets: each candidate group goes to one bucket, each probe
-    # group to all of them, so no task holds a hot key's whole block.
-    salts = freq.select("tri", F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_TARGET))
-                        .cast("int").alias("nsalt"))
-    needed = needed.join(F.broadcast(salts), "tri").withColumn(
-        "salt", F.pmod(F.xxhash64("norm", "ccat", "cplat"), F.col("nsalt")).cast("int")).drop("nsalt")
-    chosen = chosen.join(F.broadcast(salts), "tri", "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("nsalt"), F.lit(1)) - 1))).drop("nsalt")
-    joined = chosen.join(needed, ["tri", "anycat", "kcat", "salt"])
-    return joined.where(holds_in_order(F.col("norm"), F.col("terms"))).select(
+    compared = compared_groups(probe_groups, groups if groups is not None else candidate_groups(catalog))
+    return compared.where(holds_in_order(F.col("norm"), F.col("terms"))).select(
         "terms_key", "pcat", "norm", "ccat", "cplat", "w")
 
 

@@ -75,3 +75,21 @@ def test_plan_has_no_nested_loop_or_python(spark, sf_small):
     plan = competition.competitor_count(p)._jdf.queryExecution().executedPlan().toString()
     for bad in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "MapInPandas"):
         assert bad not in plan
+
+
+def test_comparisons_grow_like_true_matches(spark, data_root):
+    def sizes(sample):
+        catalog = read_table(spark, os.path.join(data_root, sample), "products")
+        probes = competition.probes(catalog)
+        groups = probes.where("size(terms) > 0").dropDuplicates(["terms_key", "pcat"])
+        return (competition.compared_groups(groups, competition.candidate_groups(catalog)).count(),
+                competition.matched_groups(catalog, probes).count())
+    (few, _), (many, matched) = sizes("sf0.01"), sizes("sf0.1")
+    assert many < 20 * few and many < 3 * matched
+
+
+def test_a_term_with_letters_no_word_has_matches_nothing(spark):
+    catalog = products(spark, [(1, "Etsy", 1, None, None, "red ring", None)])
+    batch = products(spark, [(2, "eBay", 1, None, None, "red qqqq", None), (3, "eBay", 1, None, None, "ring", None)])
+    got = {r.id: r.competitor_count for r in competition.competitor_count(catalog, probes_df=batch).collect()}
+    assert got == {2: 0, 3: 1}
