@@ -74,6 +74,9 @@ STORES_PER_KEYWORD = 3
 
 # Language-model request settings passed through to the caller's function.
 MODEL_OPTIONS = {"model": "llama3", "temperature": 0.3, "top_p": 0.9, "max_tokens": 1000}
+# Open calls per task, and prompts that a task sends before their replies are stored.
+CALLS_IN_FLIGHT = 8
+CALLS_PER_TASK = 256
 MODEL_TASKS = ["trend", "demand", "recommendation", "keywords"]
 
 # Search presets of the scheduled runs: keywords and categories, as the daily and weekly jobs use them.

@@ -52,14 +52,17 @@ def next_id(products: DataFrame) -> DataFrame:
     return products.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("next_id"))
 
 
-def insert_new_products(products: DataFrame, conformed: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+def insert_new_products(products: DataFrame, conformed: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                        first_id: DataFrame | None = None) -> DataFrame:
     """New catalogue rows for accepted listing keys absent from ``products``; the first arrival wins.
 
     ``conformed`` is the output of :func:`conform.conform_listings`. Ids are
-    consecutive from max(id) + 1, in key order. Existing products never change.
+    consecutive from ``first_id`` (one row, ``next_id``; by default max(id) + 1), in key order. Existing products
+    never change.
     """
     fresh = new_keys(conform.accepted(conformed), products)
-    numbered = ordering.number_ids(fresh, [F.col("title"), F.col("platform")], next_id(products))
+    numbered = ordering.number_ids(fresh, [F.col("title"), F.col("platform")],
+                                  next_id(products) if first_id is None else first_id)
     return numbered.select(
         "id", *RECORD_COLUMNS,
         _ts(as_of).alias("created_at"), _ts(as_of).alias("updated_at"))

@@ -4,14 +4,15 @@ The model is a function the caller supplies: ``fn(system, prompt, options) ->
 str`` (raise to report a failure). Prompts are de-duplicated by hash, prompts
 with a stored successful reply are never sent again, and every new reply is
 written to the reply store before anything reads it, so a recomputed stage
-never calls the model twice for the same stored prompt. Concurrency is
-bounded by the number of partitions handed to ``mapInPandas``.
+never calls the model twice for the same stored prompt. The number of tasks
+and of open calls per task bound how many requests the model gets at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -67,21 +68,22 @@ def pending_prompts(products: DataFrame, replies: DataFrame, tasks: list[str] |
         "product_id", "task", F.coalesce(F.col("failed_attempts"), F.lit(0)).cast("bigint").alias("failed_attempts"))
 
 
-def _call_model(fn: ModelFn, options: dict, model_name: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_model(fn: ModelFn, options: dict, model_name: str,
+                in_flight: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def call(system: str, prompt: str) -> tuple[str | None, str | None, pd.Timestamp]:
+        response = error = None
+        try:
+            response = fn(system, prompt, dict(options))
+        except Exception as exc:  # a failed call is stored as an error, never as advice
+            error = f"{type(exc).__name__}: {exc}"
+        return response, error, pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            responses, errors, times = [], [], []
-            for system, prompt in zip(batch["system"], batch["prompt"]):
-                try:
-                    responses.append(fn(system, prompt, dict(options)))
-                    errors.append(None)
-                except Exception as exc:  # a failed call is stored as an error, never as advice
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame({
-                "prompt_hash": batch["prompt_hash"], "product_id": batch["product_id"], "task": batch["task"],
-                "model": model_name, "response": responses, "error": errors, "answered_at": times})
+        with ThreadPoolExecutor(in_flight) as pool:
+            for batch in batches:
+                replies = pd.DataFrame(pool.map(call, batch["system"], batch["prompt"]),
+                                       columns=["response", "error", "answered_at"], index=batch.index)
+                yield batch[["prompt_hash", "product_id", "task"]].assign(model=model_name).join(replies)
     return run
 
 
@@ -96,7 +98,8 @@ def _ship(fn) -> None:
 
 
 def batch_generate(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_path: str,
-                   options: dict = config.MODEL_OPTIONS, parallelism: int | None = None) -> DataFrame:
+                   options: dict = config.MODEL_OPTIONS, parallelism: int | None = None,
+                   in_flight: int = config.CALLS_IN_FLIGHT, per_task: int = config.CALLS_PER_TASK) -> DataFrame:
     """Replies for every prompt row, calling ``fn`` once per distinct prompt without a stored success.
 
     New replies are written before anything reads them. The reply store at
@@ -105,15 +108,42 @@ def batch_generate(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_p
     all served by one call. The result is every prompt row joined to its
     newest stored reply: ``product_id, task, prompt_hash, response, error,
     answered_at``.
+
+    ``parallelism`` tasks (default: the shuffle partitions) call the model at a time, each with up to ``in_flight``
+    calls open, so ``fn`` must be safe to call from several threads. Prompts go out in portions of at most about
+    ``per_task`` a task, and each portion's replies are stored before the next one starts. A lost task repeats its
+    share of one portion, and a run that broke off goes on from its last one.
     """
-    stored = spark.read.schema(schemas.RESPONSES).parquet(store_path) if workspace.exists(spark, store_path) else \
+    n = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _ship(fn)
+    stored = _stored_replies(spark, store_path)
+    open_prompts = prompts.select("prompt_hash").distinct().join(successful(stored), "prompt_hash", "left_anti").count()
+    portions = max(1, -(-open_prompts // (n * per_task)))
+    for k in range(portions):
+        part = prompts.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(portions)) == k) if portions > 1 else prompts
+        _store_replies(spark, part, fn, store_path, options, n, in_flight)
+    replies = _stored_replies(spark, store_path)
+    best = replies.groupBy("prompt_hash").agg(
+        F.max(F.struct((F.col("response").isNotNull() & F.col("error").isNull()).alias("ok"),
+                       "answered_at", "response", "error")).alias("r"))
+    return prompts.select("product_id", "task", "prompt_hash").join(best, "prompt_hash", "left").select(
+        "product_id", "task", "prompt_hash", F.col("r.response").alias("response"), F.col("r.error").alias("error"),
+        F.col("r.answered_at").alias("answered_at"))
+
+
+def _stored_replies(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(schemas.RESPONSES).parquet(store_path) if workspace.exists(spark, store_path) else \
         spark.createDataFrame([], schemas.RESPONSES)
+
+
+def _store_replies(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_path: str, options: dict, tasks: int,
+                   in_flight: int) -> None:
+    """Call the model for what the store lacks, and store a reply for every product and task of ``prompts``."""
+    stored = _stored_replies(spark, store_path)
     todo = (prompts.dropDuplicates(["prompt_hash"])
             .join(successful(stored).select("prompt_hash"), "prompt_hash", "left_anti"))
-    n = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _ship(fn)
-    called = (todo.select("prompt_hash", "product_id", "task", "system", "prompt").repartition(n, "prompt_hash")
-              .mapInPandas(_call_model(fn, options, str(options.get("model", ""))), schemas.RESPONSES))
+    called = (todo.select("prompt_hash", "product_id", "task", "system", "prompt").repartition(tasks, "prompt_hash")
+              .mapInPandas(_call_model(fn, options, str(options.get("model", "")), in_flight), schemas.RESPONSES))
     called = workspace.materialize(spark, called, workspace.sub(workspace.new_run_dir(spark, "replies"), "called"))
     reply = ["model", "response", "error", "answered_at"]
     known = successful(stored).groupBy("prompt_hash").agg(F.max_by(F.struct(*reply), "answered_at").alias("r"))
@@ -125,13 +155,6 @@ def batch_generate(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_p
     fresh = workspace.materialize(spark, fresh.select(*[f.name for f in schemas.RESPONSES]),
                                   workspace.sub(workspace.new_run_dir(spark, "replies"), "fresh"))
     fresh.write.mode("append").parquet(store_path)
-    replies = spark.read.schema(schemas.RESPONSES).parquet(store_path)
-    best = replies.groupBy("prompt_hash").agg(
-        F.max(F.struct((F.col("response").isNotNull() & F.col("error").isNull()).alias("ok"),
-                       "answered_at", "response", "error")).alias("r"))
-    return prompts.select("product_id", "task", "prompt_hash").join(best, "prompt_hash", "left").select(
-        "product_id", "task", "prompt_hash", F.col("r.response").alias("response"), F.col("r.error").alias("error"),
-        F.col("r.answered_at").alias("answered_at"))
 
 
 def enrich_products(spark: SparkSession, products: DataFrame, replies: DataFrame, fn: ModelFn, store_path: str,

@@ -407,16 +407,17 @@ def run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def research_run(spark: SparkSession, data_dir: str, run_id: int | None = None,
                  as_of: dt.datetime = config.DEFAULT_AS_OF, out_dir: str | None = None,
-                 model=None, reply_store: str | None = None) -> DataFrame:
+                 model=None, standing=None) -> DataFrame:
     """One research run end to end (default: the newest session); returns its ledger row.
 
     With ``model`` (a function ``(system, prompt, options) -> str``) the due
-    batch is enriched through the reply store before it is scored.
+    batch is enriched through the reply store before it is scored. ``standing``
+    (:class:`shelfscope.plans.research.Standing`) names tables to update in place.
     """
     r = _research()
     out = out_dir or workspace.new_run_dir(spark, "research_run")
     return r.research_run(spark, r.Tables.load(spark, data_dir), out, run_id, as_of,
-                          model=model, reply_store=reply_store).ledger
+                          model=model, standing=standing or r.Standing()).ledger
 
 
 def scheduled_research(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,

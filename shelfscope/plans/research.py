@@ -18,6 +18,7 @@ from shelfscope import config, schemas, workspace
 from shelfscope.functions import timeutil
 from shelfscope.operators import catalog, listings, ordering, reports, scoring
 from shelfscope.plans.ingest import ingest
+from shelfscope.sources import pages
 from shelfscope.sources.tables import read_table
 
 
@@ -136,24 +137,26 @@ def upsert_day(spark: SparkSession, metrics_path: str, fresh: DataFrame, as_of:
 def score_due_products(spark: SparkSession, products: DataFrame, metrics: DataFrame, responses: DataFrame,
                        out_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
                        limit: int | None = config.RESEARCH_BATCH_LIMIT,
-                       metrics_path: str | None = None) -> tuple[DataFrame, DataFrame, str]:
-    """Score the due batch and upsert today's rows; returns ``(scored rows, batch summary, metrics path)``.
+                       metrics_path: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Score the due batch and upsert today's rows; returns ``(scored rows, batch summary, metrics afterwards)``.
 
     ``metrics_path`` names a metrics table partitioned by ``date_analyzed``
     (see :func:`write_metrics_table`), updated in place: only today's partition
-    is rewritten. Without one, ``metrics`` is read-only input, and the merged
-    table is written once to ``<out_dir>/product_metrics``.
+    is rewritten. Without one, ``metrics`` is read-only input; today's merged
+    rows are kept in ``<out_dir>/merged_day`` and stand in for its own.
     """
     batch = workspace.materialize(spark, scored_batch(products, metrics, responses, as_of, limit).drop(
         "image_urls", "tags", "description"), workspace.sub(out_dir, "batch"))
     fresh = workspace.materialize(spark, new_metrics_rows(batch, metrics, as_of), workspace.sub(out_dir, "fresh"))
     if metrics_path is None:
-        metrics_path = workspace.sub(out_dir, "product_metrics")
-        apply_batch(metrics, fresh, as_of).write.mode("overwrite").parquet(metrics_path)
+        today = F.col("date_analyzed").eqNullSafe(F.to_date(timeutil.ntz(as_of)))
+        merged = workspace.materialize(spark, apply_batch(metrics.where(today), fresh, as_of), workspace.sub(out_dir, "merged_day"))
+        after = metrics.where(~today).select(*merged.columns).unionByName(merged)
     else:
         upsert_day(spark, metrics_path, fresh, as_of, workspace.sub(out_dir, "merged_day"))
+        after = read_metrics_table(spark, metrics_path)
     summary = workspace.materialize(spark, batch_summary(batch), workspace.sub(out_dir, "batch_summary"))
-    return batch_rows(batch), summary, metrics_path
+    return batch_rows(batch), summary, after
 
 
 # ---------------------------------------------------------------- notification and ledger
@@ -258,10 +261,25 @@ def _as_listings(collected: DataFrame, delivered: DataFrame) -> DataFrame:
     return numbered.select(*[cols[f.name].alias(f.name) for f in schemas.LISTINGS.fields])
 
 
+@dataclass
+class Standing:
+    """Tables that runs keep up to date in place. Without a path, a run reads the stored table and keeps its changes apart.
+
+    ``catalog``: started by :func:`shelfscope.plans.ingest.create_catalog`. ``metrics``: written by
+    :func:`write_metrics_table`. ``pages``: parsed pages, started by the first run. ``replies``: model replies.
+    """
+    catalog: str | None = None
+    metrics: str | None = None
+    pages: str | None = None
+    replies: str | None = None
+
+
 @dataclass
 class RunResult:
     ledger: DataFrame
     notification: DataFrame
+    products: DataFrame
+    metrics: DataFrame
     out_dir: str
 
 
@@ -287,35 +305,36 @@ def enrich_batch(spark: SparkSession, products: DataFrame, metrics: DataFrame, s
 
 def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | None = None,
                  as_of: dt.datetime = config.DEFAULT_AS_OF, limit: int | None = config.RESEARCH_BATCH_LIMIT,
-                 model=None, reply_store: str | None = None) -> RunResult:
-    """One research run end to end; every changed table is written under ``out_dir``.
-
-    Writes ``products`` (catalogue with the new products), ``product_metrics``
-    (with the batch's rows), ``quarantine``, ``outbox`` and ``research_sessions``
-    (the run's ledger row). With a ``model`` function the due batch is first
-    enriched through the reply store at ``reply_store`` (default: a copy of
-    the stored replies under ``out_dir``); without one, stored replies are used.
+                 model=None, standing: Standing = Standing()) -> RunResult:
+    """One research run end to end. It writes what it adds, never a whole table anew.
+
+    New products and today's metrics rows go to the tables named in ``standing``; where it names none, they are kept
+    under ``out_dir`` and the result's ``products`` and ``metrics`` join them to the stored rows. The quarantine, the
+    outbox and the run's ledger row are written under ``out_dir``. With a ``model`` function the due batch is first
+    enriched through the reply store (default: a copy of the stored replies under ``out_dir``); without one, stored
+    replies are used.
     """
+    stored_metrics = read_metrics_table(spark, standing.metrics) if standing.metrics else t.metrics
     session = workspace.materialize(spark, session_of(t.sessions, run_id), workspace.sub(out_dir, "session"))
     rid = session.select("id")
     caps = t.captures.join(rid.withColumnRenamed("id", "run_id"), "run_id", "left_semi")
     delivered = t.listings.join(rid.withColumnRenamed("id", "run_id"), "run_id", "left_semi")
-    collected, rejects = listings.collect_listings(caps, t.stores)
+    fetched = caps.where((F.col("status") == 200) & F.col("body").isNotNull())
+    collected, rejects = listings.collect_listings(caps, t.stores, cards=pages.page_cards(fetched, standing.pages))
     collected = workspace.materialize(spark, collected, workspace.sub(out_dir, "collected"))
     rejects.write.mode("append").parquet(workspace.sub(out_dir, "rejects"))
     union = workspace.materialize(spark, listings.union_listings(collected, delivered), workspace.sub(out_dir, "union"))
     incoming = delivered.unionByName(_as_listings(collected, delivered))
-    stored = ingest(spark, incoming, t.products, as_of, workspace.sub(out_dir, "ingest"))
-    products = spark.read.schema(schemas.PRODUCTS).parquet(stored.catalog_path)
+    stored = ingest(spark, incoming, t.products, as_of, workspace.sub(out_dir, "ingest"), standing.catalog)
+    products = stored.catalog
     replies = t.responses
     if model is not None:
-        store = reply_store or workspace.sub(out_dir, "responses")
+        store = standing.replies or workspace.sub(out_dir, "responses")
         if not workspace.exists(spark, store):
             t.responses.write.parquet(store)
-        replies = enrich_batch(spark, products, t.metrics, store, model, as_of, limit)
-    _, summary, metrics_path = score_due_products(spark, products, t.metrics, replies,
-                                                  workspace.sub(out_dir, "scoring"), as_of, limit)
-    metrics = read_metrics_table(spark, metrics_path)
+        replies = enrich_batch(spark, products, stored_metrics, store, model, as_of, limit)
+    _, summary, metrics = score_due_products(spark, products, stored_metrics, replies, workspace.sub(out_dir, "scoring"),
+                                             as_of, limit, standing.metrics)
     report = workspace.materialize(spark, reports.market_report(reports.scored_products(products, metrics), as_of),
                                    workspace.sub(out_dir, "report"))
     notice = workspace.materialize(spark, run_notification(session, union, summary, report, as_of),
@@ -324,4 +343,4 @@ def research_run(spark: SparkSession, t: Tables, out_dir: str, run_id: int | Non
     ledger = run_ledger(session, union, products, metrics).withColumns(
         {"status": F.lit("completed"), "completed_at": timeutil.ntz(as_of)})
     ledger = workspace.materialize(spark, ledger, workspace.sub(out_dir, "research_sessions"))
-    return RunResult(ledger, notice, out_dir)
+    return RunResult(ledger, notice, products, metrics, out_dir)

@@ -4,15 +4,15 @@ A clock (cron, an orchestrator) calls :func:`run_due` with the current time;
 it runs whatever is due then. The daily run (09:00) and the weekly run
 (Mondays 10:00) use the preset keyword and category lists; the monitor runs
 at every whole hour. A preset run is a new session whose searches are the
-preset plan; it uses every stored capture whose address matches a planned
-search.
+preset plan; it uses the captures of its own period, a day or a week, whose
+address matches a planned search.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,8 +55,14 @@ def preset_session(sessions: DataFrame, keywords: list[str], as_of: dt.datetime)
         F.lit(None).cast("timestamp_ntz").alias("completed_at"))
 
 
-def preset_captures(t: research.Tables, session: DataFrame, categories: list[str]) -> DataFrame:
-    """Stored captures answering the preset plan's searches, once per category, as captures of the new run.
+def within(moment: Column, as_of: dt.datetime, days: int) -> Column:
+    """Whether ``moment`` lies in the ``days`` up to ``as_of``."""
+    now = timeutil.ntz(as_of)
+    return (moment > now - F.make_dt_interval(F.lit(days))) & (moment <= now)
+
+
+def preset_captures(t: research.Tables, session: DataFrame, categories: list[str], as_of: dt.datetime, days: int) -> DataFrame:
+    """Captures of the ``days`` before ``as_of`` answering the preset plan's searches, once per category, as captures of the new run.
 
     Pages match a planned search by address, store catalogues by keyword.
     Every pair of capture and category gets an id of its own, in the order of
@@ -67,7 +73,7 @@ def preset_captures(t: research.Tables, session: DataFrame, categories: list[str
     pages = plan.join(urls.select("run_id", "search_order", "url"), ["run_id", "search_order"]).select(
         "run_id", "category", "category_pos", "url").distinct()
     stores = plan.where(F.col("platform") == "shopify").select("run_id", "category_pos", "keyword").distinct()
-    stored = t.captures.drop("run_id")
+    stored = t.captures.where(within(F.col("fetched_at"), as_of, days)).drop("run_id")
     found = stored.where(F.col("source") != "shopify").drop("category").join(pages, "url").unionByName(
         stored.where(F.col("source") == "shopify").join(stores, "keyword"))
     new_id = F.col("capture_id") * len(categories) + F.col("category_pos") - 1
@@ -76,18 +82,17 @@ def preset_captures(t: research.Tables, session: DataFrame, categories: list[str
 
 def delivered_since(t: research.Tables, session: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
     """Rows that adapters delivered in the ``days`` before ``as_of``, as rows of the new run."""
-    now = timeutil.ntz(as_of)
-    rows = t.listings.where((F.col("collected_at") > now - F.make_dt_interval(F.lit(days))) & (F.col("collected_at") <= now))
+    rows = t.listings.where(within(F.col("collected_at"), as_of, days))
     return ordering.with_scalars(rows.drop("run_id"), session.select(F.col("id").alias("run_id"))).select(*t.listings.columns)
 
 
 def run_preset(spark: SparkSession, t: research.Tables, entry: str, keywords: list[str], categories: list[str],
-               days: int, as_of: dt.datetime, out_dir: str) -> DataFrame:
+               days: int, as_of: dt.datetime, out_dir: str, standing: research.Standing = research.Standing()) -> DataFrame:
     session = workspace.materialize(spark, preset_session(t.sessions, keywords, as_of),
                                   workspace.sub(out_dir, "preset_session"))
     run_tables = research.Tables(t.products, t.metrics, t.responses, delivered_since(t, session, as_of, days),
-                                 preset_captures(t, session, categories), t.stores, t.sessions.unionByName(session))
-    ledger = research.research_run(spark, run_tables, out_dir, None, as_of).ledger
+                                 preset_captures(t, session, categories, as_of, days), t.stores, t.sessions.unionByName(session))
+    ledger = research.research_run(spark, run_tables, out_dir, None, as_of, standing=standing).ledger
     return ledger.select(F.lit(entry).alias("entry"), timeutil.ntz(as_of).alias("run_at"), F.col("id").alias("run_id"),
                          "products_found", "opportunities_identified", F.lit(None).cast("int").alias("alerts_sent"))
 
@@ -99,20 +104,22 @@ def latest_due(as_of: dt.datetime) -> list[tuple[str, dt.datetime]]:
     return [(entry, next(t for t in week if entry in due_entries(t))) for entry in ("daily", "weekly", "hourly")]
 
 
-def run_due(spark: SparkSession, t: research.Tables, as_of: dt.datetime, out_dir: str) -> DataFrame:
+def run_due(spark: SparkSession, t: research.Tables, as_of: dt.datetime, out_dir: str,
+            standing: research.Standing = research.Standing()) -> DataFrame:
     """Run every entry point due at ``as_of``; one result row per entry run."""
-    return run_entries(spark, t, [(entry, as_of) for entry in due_entries(as_of)], out_dir)
+    return run_entries(spark, t, [(entry, as_of) for entry in due_entries(as_of)], out_dir, standing)
 
 
-def run_entries(spark: SparkSession, t: research.Tables, entries: list[tuple[str, dt.datetime]], out_dir: str) -> DataFrame:
+def run_entries(spark: SparkSession, t: research.Tables, entries: list[tuple[str, dt.datetime]], out_dir: str,
+                standing: research.Standing = research.Standing()) -> DataFrame:
     """Run the given entry points, each as of its own time; one result row per entry run."""
     results = []
     for entry, as_of in entries:
         sub = workspace.sub(out_dir, entry)
         if entry == "daily":
-            results.append(run_preset(spark, t, entry, config.DAILY_KEYWORDS, config.DAILY_CATEGORIES, 1, as_of, sub))
+            results.append(run_preset(spark, t, entry, config.DAILY_KEYWORDS, config.DAILY_CATEGORIES, 1, as_of, sub, standing))
         elif entry == "weekly":
-            results.append(run_preset(spark, t, entry, config.WEEKLY_KEYWORDS, config.WEEKLY_CATEGORIES, 7, as_of, sub))
+            results.append(run_preset(spark, t, entry, config.WEEKLY_KEYWORDS, config.WEEKLY_CATEGORIES, 7, as_of, sub, standing))
         else:
             alert = workspace.materialize(
                 spark, alerts.opportunity_monitor(reports.scored_products(t.products, t.metrics), as_of),

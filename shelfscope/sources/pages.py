@@ -2,7 +2,7 @@
 
 Spark has no HTML parser, so one small Python step turns each page body into
 raw strings per card (title text, price text, link, sold text, rating label),
-using the standard library's ``html.parser`` inside ``mapInPandas``. Pages
+using the standard library's ``html.parser`` inside ``mapInArrow``. Pages
 are independent, so this is a narrow, partition-parallel step with Arrow
 batches in and out. Everything after it -- number parsing, card limits,
 dropping incomplete cards, joins -- is ordinary Spark columns.
@@ -25,19 +25,20 @@ from html.parser import HTMLParser
 from typing import Iterator
 from urllib.parse import urljoin
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from shelfscope.sources import keyed
 
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
                            "source", "track", "wbr"])
 
-CARD_SCHEMA = T.StructType([
-    T.StructField("capture_id", T.LongType()),
-    T.StructField("source", T.StringType()),
+CARD = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("title_found", T.BooleanType()),
     T.StructField("title", T.StringType()),
@@ -48,6 +49,8 @@ CARD_SCHEMA = T.StructType([
     T.StructField("sold_text", T.StringType()),
     T.StructField("rating_label", T.StringType()),
 ])
+# One row per distinct page; a page without cards has an empty array.
+PARSED = T.StructType([T.StructField("page", T.StringType()), T.StructField("cards", T.ArrayType(CARD))])
 
 
 class _Node:
@@ -206,42 +209,41 @@ def craft_cards(body: str, page_url: str | None) -> list[dict]:
     return rows
 
 
-def _cards_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in CARD_SCHEMA.fields]
+def _parsed_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``page``, ``source``, ``url`` and ``body`` to each page's cards."""
+    schema = to_arrow_schema(PARSED)
     for batch in batches:
-        out: list[dict] = []
-        for cid, source, url, body in zip(batch["capture_id"], batch["source"], batch["url"], batch["body"]):
-            if body is None:
-                continue
+        for row in range(len(batch)):
+            page, source, url, body = (column[row].as_py() for column in batch.columns)
             cards = auction_cards(body) if source == "ebay" else craft_cards(body, url)
-            for card in cards:
-                card["capture_id"] = cid
-                card["source"] = source
-                out.append(card)
-        frame = pd.DataFrame(out, columns=cols)
-        yield frame.astype({"capture_id": "int64", "position": "int32"})
+            yield pa.RecordBatch.from_pylist([{"page": page, "cards": cards}], schema)
 
 
-def page_cards(captures: DataFrame) -> DataFrame:
+def page_cards(captures: DataFrame, store: str | None = None) -> DataFrame:
     """One row of raw strings per card of every fetched (status 200) auction or craft-market page.
 
-    A page fetched once per category is stored once per category with the same
-    body. One shuffle by ``(source, url, body hash)`` brings such copies
-    together and spreads the pages over all shuffle partitions; each distinct
-    page is parsed once, and its cards are joined back to every capture.
+    A page fetched once per category is stored once per category with the same body. Copies are found by a hash, so
+    only one body of each page moves through the shuffle and is parsed; its cards are joined back to every capture.
+
+    ``store`` names a table of parsed pages that outlives the run (:mod:`shelfscope.sources.keyed`). Pages that it
+    holds are not parsed again, and new ones are added to it.
 
-    This module is shipped to the Python workers by value, so executors need
-    no installed copy of the package.
+    This module is shipped to the Python workers by value, so executors need no installed copy of the package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = captures.sparkSession
     pages = captures.where(F.col("source").isin("ebay", "etsy") & (F.col("status") == 200) & F.col("body").isNotNull())
-    page = ["source", "url", "_h"]
-    keyed = pages.select("capture_id", "source", "url", "body", F.md5("body").alias("_h"))
+    # Links of craft-market cards are resolved against the page's address, so it is part of what was parsed.
+    address = F.when(F.col("source") == "etsy", F.coalesce("url", F.lit(""))).otherwise("")
+    hashed = pages.select("capture_id", "source", "url", "body", F.md5(F.concat_ws("\n", "source", address, "body")).alias("page"))
+    copies = hashed.select("capture_id", "source", "page")
+    chosen = copies.groupBy("page").agg(F.min("capture_id").alias("capture_id"))
+    if store:
+        chosen = chosen.join(keyed.matching(spark, store, PARSED, copies, ["page"]).select("page"), "page", "left_anti")
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct_pages = keyed.repartition(width, *page).groupBy(*page).agg(F.min(F.struct("capture_id", "body")).alias("p"))
-    cards = (distinct_pages.select("p.capture_id", "source", "url", "p.body").mapInPandas(_cards_of_batches, CARD_SCHEMA)
-             .withColumnRenamed("capture_id", "rep_id"))
-    reps = keyed.groupBy(*page).agg(F.min("capture_id").alias("rep_id"))
-    owners = keyed.select("capture_id", *page).join(reps, page).select("capture_id", "rep_id")
-    return owners.join(cards, "rep_id").drop("rep_id").select(*[f.name for f in CARD_SCHEMA.fields])
+    bodies = hashed.join(chosen, ["page", "capture_id"], "left_semi").repartition(width, "page").dropDuplicates(["page"])
+    parsed = bodies.select("page", "source", "url", "body").mapInArrow(_parsed_pages, PARSED)
+    if store:
+        keyed.append(parsed, store, ["page"])
+        parsed = keyed.matching(spark, store, PARSED, copies, ["page"])
+    return copies.join(parsed, "page").select("capture_id", "source", F.inline("cards"))

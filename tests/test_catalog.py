@@ -5,11 +5,13 @@ from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscope import schemas, workspace
 from shelfscope.operators import catalog, conform, ordering
 from shelfscope.plans import jobs
-from shelfscope.plans.ingest import ingest
+from shelfscope.plans.ingest import create_catalog, ingest, read_catalog
+from shelfscope.sources import keyed
 from shelfscope.sources.tables import read_table
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -36,22 +38,44 @@ def test_ingest_is_idempotent(spark, sf_small):
     listings = read_table(spark, sf_small, "listings")
     start = read_table(spark, sf_small, "products")
     out = workspace.new_run_dir(spark, "test_ingest")
-    first = ingest(spark, listings, start, AS_OF, out)
+    path = workspace.sub(out, "catalogue")
+    create_catalog(start, path)
+    first = ingest(spark, listings, None, AS_OF, out, path)
     added = first.new_products.count()
     assert added > 0
-    catalogue = spark.read.schema(schemas.PRODUCTS).parquet(first.catalog_path)
+    catalogue = read_catalog(spark, path)
     assert catalogue.count() == start.count() + added
     assert catalogue.groupBy("title", "platform").count().where("count > 1").count() == \
         start.groupBy("title", "platform").count().where("count > 1").count()
     ids = [r.id for r in first.new_products.orderBy("id").collect()]
     top = start.agg(F.max("id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + added))
-    again = ingest(spark, listings, start, AS_OF, workspace.new_run_dir(spark, "test_ingest"), first.catalog_path)
+    again = ingest(spark, listings, None, AS_OF, workspace.new_run_dir(spark, "test_ingest"), path)
     assert again.new_products.count() == 0
-    assert spark.read.schema(schemas.PRODUCTS).parquet(first.catalog_path).count() == start.count() + added
+    assert read_catalog(spark, path).count() == start.count() + added
     summary = first.summary.collect()
     assert sum(r.inserted for r in summary) == added
     assert all(r.products_stored == r.inserted + r.duplicates for r in summary)
+    # A table that is only read gets the same new products, beside it.
+    beside = ingest(spark, listings, start, AS_OF, workspace.new_run_dir(spark, "test_ingest"))
+    assert beside.new_products.exceptAll(first.new_products).count() == 0
+    assert beside.catalog.count() == start.count() + added
+
+
+def test_lookups_read_only_their_buckets(spark):
+    path = workspace.sub(workspace.new_run_dir(spark, "test_keyed"), "table")
+    schema = StructType.fromDDL("id long, name string")
+    assert keyed.read(spark, path, schema).count() == 0
+    for k in range(3):
+        keyed.append_with_ids(spark.range(100 * k + 1, 100 * k + 101).selectExpr("id", "concat('n', id) name"), path, ["name"])
+    assert keyed.next_id(spark, path).first()[0] == 301
+    found = keyed.matching(spark, path, schema, spark.createDataFrame([("n7",), ("n250",), ("new",)], "name string"), ["name"])
+    assert {7, 250} <= {r.id for r in found.collect()} and found.count() < 20
+    assert len(found.inputFiles()) > 0 and "PartitionFilters: [bucket" in found._jdf.queryExecution().toString()
+    before = sorted(keyed.read(spark, path, schema).collect())
+    assert keyed.compact(spark, path, schema, ["name"], workspace.new_run_dir(spark, "test_keyed"), files=2) > 0
+    assert sorted(keyed.read(spark, path, schema).collect()) == before
+    assert keyed.next_id(spark, path).first()[0] == 301
 
 
 def test_first_arrival_wins_and_rejects(spark):

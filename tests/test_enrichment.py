@@ -1,6 +1,9 @@
 """Cached model calls: each distinct prompt is sent once, stored successes are never re-sent, failures are stored
 as errors and retried on the next run."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscope import schemas, workspace
@@ -75,3 +78,37 @@ def test_replies_in_the_requested_form_are_parsed(spark):
         *[text.extract_keywords(F.col("words"), m)[0].alias(m[:4]) for m in ("primary", "secondary", "long-tail")]).first()
     assert (row["prim"], row["seco"], row["long"]) == ("clay mug", "tea cup", "mug for a gift")
     assert float(row.score) == 8 and float(row.value) == 7
+
+
+def slow_model(system, prompt, options):
+    """A made-up model for the test that takes its time; it brings its worker down on prompts about glass."""
+    if "glass" in prompt and options["crash"]:
+        raise SystemExit("made-up crash")
+    time.sleep(0.2)
+    return options["reply"]
+
+
+def test_slow_calls_overlap(spark):
+    p = products(spark, [(i, "eBay", 10, 5, 1, f"Mug {i}", "Kitchen") for i in range(100)])
+    prompts = enrichment.build_prompts(p, tasks=["trend"])
+    store = workspace.sub(workspace.new_run_dir(spark, "test_overlap"), "responses")
+    started = time.time()
+    options = {"crash": False, "reply": "Score: 5"}
+    rows = enrichment.batch_generate(spark, prompts, slow_model, store, options, parallelism=1, in_flight=50).collect()
+    assert len(rows) == 100 and all(r.response == "Score: 5" for r in rows)
+    answered = spark.read.schema(schemas.RESPONSES).parquet(store).agg(F.max("answered_at"), F.min("answered_at")).first()
+    assert (answered[0] - answered[1]).total_seconds() < 5 and time.time() - started < 60
+
+
+def test_a_broken_run_goes_on_from_its_last_portion(spark):
+    p = products(spark, [(i, "eBay", 10, 5, 1, "glass" if i == 7 else f"Mug {i}", "Kitchen") for i in range(24)])
+    prompts = enrichment.build_prompts(p, tasks=["trend"])
+    store = workspace.sub(workspace.new_run_dir(spark, "test_portions"), "responses")
+
+    def run(crash, reply):
+        return enrichment.batch_generate(spark, prompts, slow_model, store, {"crash": crash, "reply": reply}, parallelism=1, per_task=2)
+    with pytest.raises(Exception, match="made-up crash|crashed|SystemExit"):
+        run(True, "Score: 1")
+    before = spark.read.schema(schemas.RESPONSES).parquet(store).count() if workspace.exists(spark, store) else 0
+    replies = [r.response for r in run(False, "Score: 2").collect()]
+    assert replies.count("Score: 1") == before < 24 and replies.count("Score: 2") == 24 - before

@@ -3,10 +3,9 @@
 import datetime as dt
 import json
 
-
-from shelfscope import schemas
+from shelfscope import schemas, workspace
 from shelfscope.operators import listings
-from shelfscope.sources import store_catalog
+from shelfscope.sources import pages, store_catalog
 from shelfscope.sources.pages import auction_cards, craft_cards
 
 NOW = dt.datetime(2026, 12, 1)
@@ -115,3 +114,18 @@ def test_search_urls_encode(spark):
     assert urls[0].url.endswith("?_nkw=tea+%26+cake~%2A&_sop=12&LH_Sold=1&LH_Complete=1")
     assert urls[1].url.endswith("?q=tea%20&%20cake~*") and urls[2].url is None
     assert [u.search_order for u in urls] == list(range(1, 7))
+
+
+def test_stored_pages_are_not_parsed_again(spark, monkeypatch):
+    store = workspace.sub(workspace.new_run_dir(spark, "test_pages"), "pages")
+    body, other = (auction_page([(f"{name} {i}", "$1", "u", None) for i in range(3)]) for name in "ab")
+    first = captures(spark, [(1, "ebay", "A", "u1", 200, body), (2, "ebay", "B", "u2", 200, body), (3, "ebay", "A", "u", 200, "<p>none</p>")])
+    both = first.unionByName(captures(spark, [(4, "ebay", "A", "u1", 200, other)]))
+    assert pages.page_cards(first, store).count() == 6
+    assert spark.read.parquet(store).count() == 2
+    got = pages.page_cards(both, store)
+    assert sorted(got.collect()) == sorted(pages.page_cards(both).collect())
+    files = set(spark.read.parquet(store).inputFiles())
+    # A parser that finds nothing shows which pages are parsed: none of those stored.
+    monkeypatch.setattr(pages, "auction_cards", lambda body: [])
+    assert pages.page_cards(both, store).count() == 9 and set(spark.read.parquet(store).inputFiles()) == files

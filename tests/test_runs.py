@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope import schemas, workspace
 from shelfscope.operators import listings
 from shelfscope.plans import jobs, research, schedule
+from shelfscope.plans.ingest import create_catalog
 from shelfscope.sources.tables import read_table
 
 AS_OF = dt.datetime(2027, 1, 1)
@@ -21,10 +22,11 @@ def test_research_run_writes_its_tables(spark, sf_small):
     newest = t.sessions.agg(F.max("id")).first()[0]
     assert len(ledger) == 1 and ledger[0].id == newest and ledger[0].status == "completed"
     assert ledger[0].completed_at == AS_OF and ledger[0].products_found > 0
-    products = spark.read.schema(schemas.PRODUCTS).parquet(workspace.sub(out, "ingest/products"))
-    assert products.count() >= t.products.count()
+    products, metrics = result.products, result.metrics
+    added = spark.read.parquet(workspace.sub(out, "ingest/new_products")).count()
+    assert products.count() == t.products.count() + added
+    assert spark.read.parquet(workspace.sub(out, "scoring/merged_day")).where("date_analyzed <> '2027-01-01'").count() == 0
     assert products.groupBy("id").count().where("count > 1").count() == 0
-    metrics = spark.read.schema(schemas.PRODUCT_METRICS).parquet(workspace.sub(out, "scoring/product_metrics"))
     today = metrics.where(F.col("date_analyzed") == F.lit("2027-01-01").cast("date"))
     assert today.count() == 50 and today.groupBy("product_id").count().where("count > 1").count() == 0
     assert metrics.groupBy("id").count().where("count > 1").count() == 0
@@ -67,6 +69,11 @@ def test_preset_run_has_one_row_per_card_and_category(spark):
     shared = {"run_id": 1, "keyword": "mug", "status": 200, "fetched_at": AS_OF}
     captures = table("captures", [
         {"capture_id": 1, "source": "ebay", "url": url, "category": "x", "body": card.format("a") + card.format("b"), **shared},
+        # Made-up pages of last week and of tomorrow answer the same search, but not in this run's day.
+        {"capture_id": 3, "source": "ebay", "url": url, "category": "x", "body": card.format("old"), **shared,
+         "fetched_at": AS_OF - dt.timedelta(days=7)},
+        {"capture_id": 4, "source": "ebay", "url": url, "category": "x", "body": card.format("late"), **shared,
+         "fetched_at": AS_OF + dt.timedelta(days=1)},
         {"capture_id": 2, "source": "shopify", "url": "http://s/products.json", "body": '{"products":[{"title":"c"}]}', **shared}])
     delivered = table("listings", [
         {"arrival_seq": 1, "run_id": 1, "source": "amazon", "title": "d", "platform": "Amazon", "collected_at": AS_OF - age}
@@ -92,16 +99,15 @@ def made_up_model(system, prompt, options):
 def test_research_run_with_model_passes(spark, sf_small):
     t = research.Tables.load(spark, sf_small)
     out = workspace.new_run_dir(spark, "test_research_model")
-    research.research_run(spark, t, out, None, AS_OF, limit=20, model=made_up_model)
+    metrics = research.research_run(spark, t, out, None, AS_OF, limit=20, model=made_up_model).metrics
     store = spark.read.schema(schemas.RESPONSES).parquet(workspace.sub(out, "responses"))
     fresh = store.where(F.col("model") == "llama3")
     assert fresh.where(F.col("task") == "recommendation").count() > 0
-    metrics = spark.read.schema(schemas.PRODUCT_METRICS).parquet(workspace.sub(out, "scoring/product_metrics"))
     today = metrics.where(F.col("date_analyzed") == F.lit("2027-01-01").cast("date")).collect()
     assert len(today) == 20 and all(r.ai_recommendation for r in today)
     again = research.Tables.load(spark, sf_small)
     research.research_run(spark, again, workspace.new_run_dir(spark, "test_research_model"), None, AS_OF, limit=20,
-                          model=made_up_model, reply_store=workspace.sub(out, "responses"))
+                          model=made_up_model, standing=research.Standing(replies=workspace.sub(out, "responses")))
     assert spark.read.schema(schemas.RESPONSES).parquet(workspace.sub(out, "responses")).count() == store.count()
 
 
@@ -149,7 +155,23 @@ def test_scoring_twice_gives_the_same_rows(spark, sf_small):
     seen = []
     for _ in range(2):
         out = workspace.new_run_dir(spark, "test_score_twice")
-        rows, _, path = research.score_due_products(spark, t.products, t.metrics, t.responses, out, AS_OF, 60)
-        metrics = research.read_metrics_table(spark, path)
+        rows, _, metrics = research.score_due_products(spark, t.products, t.metrics, t.responses, out, AS_OF, 60)
         seen.append((rows_of_spark(rows, rows.columns), rows_of_spark(metrics, metrics.columns)))
     assert seen[0] == seen[1]
+
+
+def test_standing_tables_are_updated_in_place(spark, sf_small):
+    t = research.Tables.load(spark, sf_small)
+    base = workspace.new_run_dir(spark, "test_standing")
+    standing = research.Standing(*(workspace.sub(base, name) for name in ("catalogue", "metrics", "pages")))
+    create_catalog(t.products, standing.catalog)
+    research.write_metrics_table(t.metrics, standing.metrics)
+    first = research.research_run(spark, t, workspace.sub(base, "first"), None, AS_OF, 20, standing=standing)
+    apart = research.research_run(spark, t, workspace.sub(base, "apart"), None, AS_OF, 20)
+    for name in ("products", "metrics"):
+        assert getattr(first, name).drop("tags", "image_urls").exceptAll(getattr(apart, name).drop("tags", "image_urls")).count() == 0
+        assert getattr(first, name).count() == getattr(apart, name).count()
+    products, pages = first.products.count(), spark.read.parquet(standing.pages).count()
+    assert pages > 0
+    second = research.research_run(spark, t, workspace.sub(base, "second"), None, AS_OF, 20, standing=standing)
+    assert second.products.count() == products and spark.read.parquet(standing.pages).count() == pages

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import workspace
 from shelfscope.operators import catalog, conform, listings
+from shelfscope.plans.ingest import create_catalog
 from shelfscope.sources.tables import read_table
 from shelfscope.streaming import alerts, captures, ingest
 from tests import statements
@@ -27,7 +28,7 @@ def test_stream_ingest_equals_batch_after_restart(spark, sf_small):
     start = read_table(spark, sf_small, "products")
     rows = read_table(spark, sf_small, "listings")
     catalog_path = workspace.sub(run, "products")
-    start.write.parquet(catalog_path)
+    create_catalog(start, catalog_path)
     landing, state = workspace.sub(run, "landing"), workspace.sub(run, "state")
     pieces = land_in_parts(rows, "arrival_seq", landing, 4)
     for i, piece in enumerate(pieces):
