@@ -468,3 +468,17 @@ def keyword_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = confi
     out = out_dir or workspace.new_run_dir(spark, "keyword_index")
     return workspace.materialize(spark, scoring.keyword_index(_t(spark, data_dir, "responses"), _t(spark, data_dir, "products")),
                                  workspace.sub(out, "keywords"))
+
+
+# ---------------------------------------------------------------- the same item on several platforms
+
+def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the family of products whose titles say the same."""
+    from shelfscope.operators import families
+    return families.product_families(spark, _t(spark, data_dir, "products"), workspace.new_run_dir(spark, "product_families"))
+
+
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families that sell at different prices on different platforms."""
+    from shelfscope.operators import families
+    return families.price_gaps(_t(spark, data_dir, "products"), product_families(spark, data_dir))
