@@ -1,4 +1,4 @@
-"""Helpers for groups that may be large: sorted runs inside a task, and connected components across the cluster."""
+"""Sorted runs of rows inside a task, for groups that may be large."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shelfscope import workspace
 
 
 def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -32,33 +28,3 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         held = table.slice(starts[-1])
     if held is not None and len(held):
         yield held, np.array([0, len(held)])
-
-
-def connected(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
-    """Each node of ``edges`` (``a``, ``b``: bigint) with the smallest node it is connected to: ``node``, ``root``.
-
-    Alternates two steps until nothing changes: every node sends its larger
-    neighbours, then its smaller ones, to the smallest node it knows. The
-    number of rounds grows with the logarithm of the longest chain. Each step
-    is a partial aggregate and a join, so a node with very many neighbours is
-    reduced before it is shuffled, and its join can be split. Every round is
-    written to ``work_dir`` and read back, so a lost executor costs one round.
-    """
-    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    pairs = workspace.materialize(spark, pairs, workspace.sub(work_dir, "edges"))
-    seen, step = None, 0
-    while True:
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
-        small = small.select("a", F.col("low").alias("b")).unionByName(
-            small.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")).distinct()
-        pairs = workspace.materialize(spark, small, workspace.sub(work_dir, f"round_{step}"))
-        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            break
-        seen, step = state, step + 1
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
