@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,11 +24,40 @@ def test_quality_on_held_out_labels(spark, sf_mid, docs):
     labels = spark.read.parquet(table_path(sf_mid, "labels"))
     scored = quality.quality_scores(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     good, bad = ([r.keep for r in scored if r.quality == q] for q in (1, 0))
-    assert np.mean(good) > 0.97 and np.mean(bad) < 0.4
+    assert np.mean(good) > 0.99 and np.mean(bad) < 0.1
     kept = quality.good_documents(docs, labels)
     assert kept.schema == docs.schema and 0.7 * docs.count() < kept.count() < docs.count()
 
 
+def test_exchanged_labels_help(spark, data_root):
+    """With few labelled documents, two rounds of exchange keep fewer bad ones and lose fewer good ones than none."""
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", F.col("quality").alias("label"))
+    rows = spark.read.parquet(table_path(folder, "documents")).join(labels, "doc_id", "left").select(
+        *quality.COLUMNS, F.coalesce("label", F.lit(-1)).cast("int").alias("label"))
+    found = rows.mapInArrow(quality._views, "label int, features binary").toArrow()
+    y = found.column("label").to_numpy()
+    x = np.frombuffer(b"".join(found.column("features").to_pylist()), np.float32).reshape(len(y), -1)
+    both = x[:, :quality.TRIGRAMS + 1], x[:, quality.TRIGRAMS + 1:]
+    wrong = {0: np.zeros(2), 2: np.zeros(2)}
+    for split in range(5):
+        known = np.random.default_rng(split).permutation(np.flatnonzero(y >= 0))
+        few, test = known[:200], known[200:]
+        rest = np.setdiff1d(np.arange(len(y)), few)
+        for rounds, counts in wrong.items():
+            pair = quality.CoTraining(tuple(v[few] for v in both), y[few])
+            for _ in range(rounds):
+                pair.refit(quality.lessons(pair.models, tuple(v[rest] for v in both)))
+            kept = sum(m.log_odds(v[test]) for m, v in zip(pair.models, both)) >= 0
+            counts += [(kept & (y[test] == 0)).sum(), (~kept & (y[test] == 1)).sum()]
+    assert wrong[2][0] < 0.8 * wrong[0][0] and wrong[2][1] <= wrong[0][1], wrong
+
+
+def test_long_names_stay_apart():
+    names = quality._names(pa.array([f"{kind}-articles-of-the-day" for kind in ("good", "spam", "news")] + [None, ""]))
+    assert len({row.tobytes() for row in names}) == 4
+
+
 def test_quality_without_labels_or_text(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     odd = docs.limit(3).unionByName(docs.limit(1).withColumns({"text": F.lit(None).cast("string"), "doc_id": F.lit(-1)}))
