@@ -22,6 +22,9 @@ from shelfscope.llm.textbytes import BASE, Hasher, mix, returning_memory, slices
 WINDOW = 13
 CHANGES = 2
 MASKS = ("111111", "11001010011")
+# Items shorter than a window match whole. From ONE_CHANGE words on, one of them may be changed: then four in a row are not.
+SHORT_MASK = "1111"
+ONE_CHANGE = 8
 # Seeds of documents are first looked up in a bit table of this many bits (2 MB), whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 AROUND = WINDOW - 1
@@ -55,9 +58,13 @@ def _seeds(outside: int, wanted: np.ndarray | None):
                 hasher.load(part)
                 begin, stop, firsts = word_bounds(part, text_starts)
                 words = hasher.of(begin, stop)
-                for mask in MASKS:
+                for mask in (*MASKS, SHORT_MASK):
                     seed, at = seeds_at(words, firsts, mask)
-                    if wanted is not None:
+                    if wanted is None and mask == SHORT_MASK:
+                        size = np.diff(firsts)[np.searchsorted(firsts, at, "right") - 1]
+                        brief = (size >= ONE_CHANGE) & (size < WINDOW)
+                        seed, at = seed[brief], at[brief]
+                    elif wanted is not None:
                         bit = seed % np.uint64(FILTER_BITS)
                         hit = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
                         seed, at = seed[hit], at[hit]
@@ -84,7 +91,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window = running[:, WINDOW:] - running[:, :-WINDOW] >= WINDOW - CHANGES
         length = batch.column("item_length").to_numpy()
         word, item_word = batch.column("word").to_numpy(), batch.column("item_word").to_numpy()
-        short = (length < WINDOW) & (running[:, -1] == length)
+        short = (length < WINDOW) & (running[:, -1] >= length - (length >= ONE_CHANGE))
         found = np.flatnonzero(window.any(axis=1) | short)
         first = np.where(short, AROUND - item_word, window.argmax(axis=1))
         end = np.where(short, AROUND - item_word + length, window.shape[1] - window[:, ::-1].argmax(axis=1) - 1 + WINDOW)
@@ -104,8 +111,8 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Data
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``. Returns ``doc_id``,
     ``item_id``, ``first_word`` and ``last_word`` (numbered from 0 in the document) and ``item_word``, the item's
     word that the first one matches. Words are compared in lower case; in scripts without spaces each character is one. Of items with equal texts the smallest id is
-    named. Items of 6 to 12 words match only whole and unchanged; shorter ones are too common to be searched. Texts
-    that are NULL or empty match nothing, documents and items without an id are not searched, and repeated rows give
+    named. Items of fewer than 13 words match only whole, those of 8 words or more with one changed word, those of 6 or 7
+    unchanged; shorter ones are too common to be searched. Texts that are NULL or empty match nothing, documents and items without an id are not searched, and repeated rows give
     one result.
     """
     items = (benchmark.where("item_id is not null").groupBy(F.lower("text").alias("text"))
@@ -115,8 +122,10 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Data
         "seed", F.col("id").alias("item_id"), F.col("word").alias("item_word"), F.col("length").alias("item_length"),
         F.col("near").alias("item_near"))
     table = np.zeros(FILTER_BITS // 8, np.uint8)
-    bits = np.array([r[0] for r in tests.select(F.expr(f"seed & {FILTER_BITS - 1}")).distinct().collect()], np.int64)
-    np.bitwise_or.at(table, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
+    # Spark sets the bits, in pieces of a fixed size; numbers from 1 on fill piece 1, 2 and so on.
+    bit = F.expr(f"(seed & {FILTER_BITS - 1}) + 1")
+    for piece, bits in tests.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect():
+        table[(piece - 1) * len(bits):piece * len(bits)] = np.frombuffer(bits, np.uint8)
     training = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"),
                                                        with_word_ends(F.lower("text")).alias("text"))
     met = training.mapInArrow(returning_memory(_seeds(2, table)), schema).withColumnRenamed("id", "doc_id").join(tests, "seed")

@@ -145,6 +145,8 @@ def manifest(spark: SparkSession, docs: DataFrame, work_dir: str, received: Colu
     # A key that is never NULL and sorts as the languages do.
     tree = F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit(""))
     rows = docs.select("doc_id", tree.alias("tree"), own.alias("leaf"), (own if received is None else received).alias("received"))
+    # Written first, since sorting reads its input twice.
+    rows = workspace.materialize(spark, rows, workspace.sub(work_dir, "hashed"))
     numbered = ordering.number_rows(rows, [F.col(c).asc_nulls_first() for c in ("tree", "doc_id", "leaf", "received")], "n", start=0)
     numbered = workspace.materialize(spark, numbered, workspace.sub(work_dir, "numbered"))
     trees = workspace.materialize(spark, numbered.groupBy("tree").agg(F.min("n").alias("first"), F.count("*").alias("size")),

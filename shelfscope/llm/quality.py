@@ -33,6 +33,8 @@ ROUNDS = 2
 # Log odds, calibrated, from which a classifier is sure enough to teach the other (95 %).
 SURE = 3.0
 RIDGE = 1e-3
+# Standard deviations at which a feature is cut off.
+FAR_OUT = 6
 TRIGRAMS = 512
 NAMES = 128
 # Documents are kept from this probability of good quality on.
@@ -100,7 +102,8 @@ class Linear:
     shift: float = 0.0
 
     def inputs(self, x: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(x), np.float32), (x - self.mean) * self.scale])
+        """An intercept and the standardised features; no single one may decide alone, however far out it lies."""
+        return np.column_stack([np.ones(len(x), np.float32), np.clip((x - self.mean) * self.scale, -FAR_OUT, FAR_OUT)])
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return self.slope * (self.inputs(x) @ self.weights) + self.shift

@@ -130,6 +130,22 @@ def test_changed_benchmark_passages_are_found(spark):
     assert {r.doc_id for r in left.collect()} == set(range(64)) - set(hits)
 
 
+def test_short_items_with_a_changed_word(spark):
+    rng = random.Random(12)
+    items = {n: words(rng, n) for n in (6, 7, 8, 10, 12)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts, hits = [], set()
+    for n, text in items.items():
+        for changed in range(-1, n):
+            item = [("other" if k == changed else w) for k, w in enumerate(text.split())]
+            if changed < 0 or n >= 8:
+                hits.add((len(texts), n))
+            texts.append(f"{words(rng, 30)} {' '.join(item)} {words(rng, 30)}")
+        texts.append(f"{words(rng, 30)} {' '.join(text.split()[2:])} {words(rng, 30)}")  # two words short
+    found = decontaminate.overlaps(spark, documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == hits
+
+
 def test_words_of_other_scripts(spark):
     rng = random.Random(8)
     # Made-up texts: random characters of one script each, with its punctuation.
