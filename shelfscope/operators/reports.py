@@ -104,8 +104,13 @@ def platform_performance(scored: DataFrame, threshold=config.WINNING_THRESHOLD)
         _mean(F.col("opportunity_score")).alias("avg_opportunity_score"),
         F.count_if(F.col("opportunity_score") >= F.lit(threshold)).alias("high_opportunity_count"),
     )
+    return ranked_platforms(agg)
+
+
+def ranked_platforms(platforms: DataFrame) -> DataFrame:
+    """Platforms with their counts and averages, best average first (NULL first)."""
     order = [F.col("avg_opportunity_score").desc_nulls_first(), F.col("platform").asc()]
-    return _ranked(agg, order, None).select("rank", "platform", "total_products", "avg_opportunity_score",
+    return _ranked(platforms, order, None).select("rank", "platform", "total_products", "avg_opportunity_score",
                                             "high_opportunity_count")
 
 
@@ -116,21 +121,31 @@ def trending_categories(scored: DataFrame, k: int = config.TRENDING_CATEGORIES_K
            .groupBy("category").agg(
                F.count(F.lit(1)).alias("product_count"),
                _mean(F.col("trend_score")).alias("avg_trend_score"),
-               _mean(F.col("opportunity_score")).alias("avg_opportunity_score"))
-           .where(F.col("product_count") >= min_rows))
+               _mean(F.col("opportunity_score")).alias("avg_opportunity_score")))
+    return ranked_categories(agg, k, min_rows)
+
+
+def ranked_categories(categories: DataFrame, k: int = config.TRENDING_CATEGORIES_K,
+                      min_rows: int = config.TRENDING_MIN_ROWS) -> DataFrame:
+    """The top ``k`` of the categories with at least ``min_rows`` rows, given their counts and averages."""
+    agg = categories.where(F.col("product_count") >= min_rows)
     order = [F.col("avg_trend_score").desc_nulls_first(), F.col("avg_opportunity_score").desc_nulls_first(),
              F.col("category").asc()]
     return _ranked(agg, order, k).select("rank", "category", "product_count", "avg_trend_score",
                                          "avg_opportunity_score")
 
 
+def best_first() -> list[Column]:
+    """Product-days by score, ties by product then metric id."""
+    return [F.col("opportunity_score").desc(), F.col("product_id").asc(), F.col("metric_id").asc()]
+
+
 def top_opportunities(scored: DataFrame, k: int = config.TOP_OPPORTUNITIES_K,
                       threshold=config.WINNING_THRESHOLD) -> DataFrame:
     """Top ``k`` product-days scoring at least ``threshold``, best first, ties by product then metric id."""
     rows = scored.where(F.col("opportunity_score") >= F.lit(threshold))
-    order = [F.col("opportunity_score").desc(), F.col("product_id").asc(), F.col("metric_id").asc()]
-    return _ranked(rows, order, k).select("rank", "title", "platform", "category", "price", "opportunity_score",
-                                          "ai_recommendation")
+    return _ranked(rows, best_first(), k).select("rank", "title", "platform", "category", "price", "opportunity_score",
+                                                 "ai_recommendation")
 
 
 def recent_high_opportunities(scored: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF,
@@ -140,8 +155,7 @@ def recent_high_opportunities(scored: DataFrame, as_of: dt.datetime = config.DEF
     rows = scored.where(
         (F.col("created_at") >= now - F.expr("INTERVAL 1 HOUR")) & (F.col("created_at") <= now)
         & (F.col("metric_created_at") <= now) & (F.col("opportunity_score") >= F.lit(threshold)))
-    order = [F.col("opportunity_score").desc(), F.col("product_id").asc(), F.col("metric_id").asc()]
-    return _ranked(rows, order, k).select("rank", "title", "platform", "opportunity_score", "ai_recommendation")
+    return _ranked(rows, best_first(), k).select("rank", "title", "platform", "opportunity_score", "ai_recommendation")
 
 
 TOP_STRUCT = ["title", "platform", "category", "price", "opportunity_score", "ai_recommendation"]
@@ -158,17 +172,20 @@ def ordered_list(rank_col: str, fields: list[str], name: str) -> Column:
 
 def market_report(scored: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF,
                   k: int = config.TOP_OPPORTUNITIES_K) -> DataFrame:
-    """The market report as one row: top opportunities, platform performance, trending categories, summary.
+    """The market report as one row: top opportunities, platform performance, trending categories, summary."""
+    return report_of(top_opportunities(scored, k), platform_performance(scored), trending_categories(scored), as_of)
+
+
+def report_of(opportunities: DataFrame, platforms: DataFrame, categories: DataFrame,
+              as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """The market report made of its three ranked sections.
 
-    The three sections are bounded (k rows, one per platform, 15 categories),
-    stacked into one frame and folded into arrays by a single global aggregate.
+    They are bounded (k rows, one per platform, 15 categories), stacked into
+    one frame and folded into arrays by a single global aggregate.
     """
-    top = top_opportunities(scored, k).select(
-        F.col("rank").alias("top_rank"), *TOP_STRUCT)
-    plat = platform_performance(scored).select(F.col("rank").alias("plat_rank"),
-                                               *[F.col(c).alias(f"p_{c}") for c in PLATFORM_STRUCT])
-    cats = trending_categories(scored).select(F.col("rank").alias("cat_rank"),
-                                              *[F.col(c).alias(f"c_{c}") for c in CATEGORY_STRUCT])
+    top = opportunities.select(F.col("rank").alias("top_rank"), *TOP_STRUCT)
+    plat = platforms.select(F.col("rank").alias("plat_rank"), *[F.col(c).alias(f"p_{c}") for c in PLATFORM_STRUCT])
+    cats = categories.select(F.col("rank").alias("cat_rank"), *[F.col(c).alias(f"c_{c}") for c in CATEGORY_STRUCT])
     stacked = top.unionByName(plat, allowMissingColumns=True).unionByName(cats, allowMissingColumns=True)
     tops = ordered_list("top_rank", TOP_STRUCT, "top_opportunities")
     plats = F.transform(
