@@ -35,10 +35,11 @@ def blocks(turns: Column) -> Column:
     n = F.size(turns)
     firsts = F.filter(F.sequence(F.lit(0), n - 1),
                       lambda i: (i == 0) | (F.get(turns, i)["role"] != F.get(turns, i - 1)["role"]))
-    return F.transform(firsts, lambda first, k: F.struct(
+    # Paired up beforehand: what stands inside the function is evaluated again for every block.
+    nexts = F.concat(F.slice(firsts, 2, F.size(firsts)), F.array(n))
+    return F.zip_with(firsts, nexts, lambda first, after: F.struct(
         F.get(turns, first)["role"].alias("role"),
-        F.transform(F.slice(turns, first + 1, F.coalesce(F.get(firsts, k + 1), n) - first),
-                    lambda t: t["text"]).alias("texts")))
+        F.transform(F.slice(turns, first + 1, after - first), lambda t: t["text"]).alias("texts")))
 
 
 def format_conversations(conversations: DataFrame, learn: str = "assistant") -> DataFrame:
@@ -86,14 +87,29 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(found, F.lit(2), F.size(found) - 1), turns))
 
 
+def _span_groups(size: int = 100) -> Column:
+    """``loss_spans`` in groups of ``size``, each with the part of the text it covers.
+
+    A character is found by counting from the start of a text, so spans are better looked up in short parts.
+    """
+    numbers = F.sequence(F.lit(0), F.floor(F.size("loss_spans") / size).cast("int"))
+    groups = F.filter(F.transform(numbers, lambda i: F.slice("loss_spans", i * size + 1, F.lit(size))), lambda g: F.size(g) > 0)
+
+    def with_text(group: Column) -> Column:
+        start, last = F.get(group, 0)["start"], F.get(group, F.size(group) - 1)
+        text = F.substring(F.col("formatted"), start + 1, last["start"] + last["length"] - start)
+        return F.struct(start.alias("start"), text.alias("text"), group.alias("spans"))
+    return F.transform(groups, with_text)
+
+
 def digests(formatted: DataFrame) -> DataFrame:
     """What :func:`format_conversations` wrote, read back from the text and its spans and reduced to hashes.
 
     ``turns_sha256`` covers role, line end, text, line end of every turn; ``loss_sha256`` the texts under the loss
     spans, without anything between them.
     """
-    learned = F.array_join(F.transform("loss_spans", lambda s: unescape(
-        F.substring(F.col("formatted"), s["start"] + 1, s["length"]))), "")
+    learned = F.array_join(F.flatten(F.transform(_span_groups(), lambda group: F.transform(
+        group["spans"], lambda s: unescape(F.substring(group["text"], s["start"] - group["start"] + 1, s["length"]))))), "")
     read = formatted.select("conv_id", read_turns(F.col("formatted")).alias("turns"), learned.alias("learned"),
                             F.length("formatted").cast("long").alias("formatted_chars"))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

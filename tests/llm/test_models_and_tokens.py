@@ -145,6 +145,17 @@ def test_chats_read_back(spark):
                                          hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_long_chats_read_back(spark):
+    # Made-up turns: runs of one to three turns of a role, more of them than are looked up at once.
+    turns = [("assistant" if i % 7 in (1, 2, 5) else "user", f"é{i}<|im_end|>" * (i % 4)) for i in range(3000)]
+    chats = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    got = chat_format.digests(chat_format.format_conversations(chats)).first()
+    learned = "".join(t for r, t in turns if r == "assistant")
+    assert (got.n_turns, got.loss_chars, got.loss_sha256) == (3000, len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert got.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+    assert chat_format.digests(chat_format.format_conversations(chats.where("false"))).count() == 0
+
+
 def odd_texts():
     """Made-up texts full of white space, marks and special strings."""
     rng = random.Random(3)
