@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import config, workspace
 from shelfscope.functions import text
-from shelfscope.operators import catalog, competition, conform, reports, scoring
+from shelfscope.operators import catalog, competition, conform, listing_history, reports, scoring
 from shelfscope.sources.tables import read_table, scan_products as _scan
 
 
@@ -226,6 +226,22 @@ def upsert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return workspace.materialize(spark, merged, workspace.sub(out, "product_metrics"))
 
 
+def refresh_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Products brought up to date with their newest listing; the whole catalogue is written to ``<out_dir>/products``."""
+    out = out_dir or workspace.new_run_dir(spark, "refresh_catalog")
+    products = _t(spark, data_dir, "products")
+    rows = workspace.materialize(spark, listing_history.refreshed_products(
+        products, conform.conform_listings(_t(spark, data_dir, "listings"))), workspace.sub(out, "refreshed"))
+    rows.select(*products.columns).write.parquet(workspace.sub(out, "products"))
+    return rows.where("refreshed").select("id", "previous_price", "price", "currency", "sales_count", "rating",
+                                          "review_count", "updated_at")
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged price of every listed item."""
+    return listing_history.price_history(conform.conform_listings(_t(spark, data_dir, "listings")))
+
+
 def purge_old_products(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
                        days: int = config.RETENTION_DAYS, out_dir: str | None = None) -> DataFrame:
     """Retention; returns the deleted ids.
