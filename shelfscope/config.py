@@ -79,6 +79,9 @@ CALLS_IN_FLIGHT = 8
 CALLS_PER_TASK = 256
 MODEL_TASKS = ["trend", "demand", "recommendation", "keywords"]
 
+# What a reply begins with when it is a report that the call failed.
+FAILED_REPLY_STARTS = ["Error", "Connection error"]
+
 # Search presets of the scheduled runs: keywords and categories, as the daily and weekly jobs use them.
 DAILY_KEYWORDS = ["trending", "viral", "popular", "bestseller", "hot item"]
 DAILY_CATEGORIES = ["Electronics", "Fashion", "Home & Garden", "Sports"]

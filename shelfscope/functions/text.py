@@ -111,6 +111,11 @@ def extract_score(text: Column, default: float = config.DEFAULT_REPLY_SCORE) ->
     return F.when(value.isNull(), F.lit(default)).otherwise(F.least(F.lit(10.0), F.greatest(F.lit(1.0), value)))
 
 
+def has_score(text: Column) -> Column:
+    """Whether :func:`extract_score` finds a score, so that its default is not used."""
+    return _first_pattern_number(text, SCORE_PATTERNS).isNotNull()
+
+
 def extract_commercial_value(text: Column, default: float = config.DEFAULT_REPLY_SCORE) -> Column:
     """Commercial value in a keyword reply by ordered patterns, not clamped; ``default`` when none matches."""
     return F.coalesce(_first_pattern_number(text, COMMERCIAL_VALUE_PATTERNS), F.lit(default))

@@ -463,6 +463,16 @@ def pending_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.pending_prompts(_t(spark, data_dir, "products"), _t(spark, data_dir, "responses"))
 
 
+def audit_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored prompt with the outcome of its replies; those without a usable one are written to ``<out_dir>/queue``."""
+    from shelfscope.operators import replies
+    out = out_dir or workspace.new_run_dir(spark, "audit_replies")
+    audited = workspace.materialize(spark, replies.audit_replies(_t(spark, data_dir, "prompts"), _t(spark, data_dir, "responses")),
+                                    workspace.sub(out, "audited"))
+    replies.to_send_again(audited).write.parquet(workspace.sub(out, "queue"))
+    return audited
+
+
 def conform_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Run records checked against the sessions table's defaults and lengths; rejects quarantined."""

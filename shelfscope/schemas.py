@@ -102,6 +102,7 @@ TABLES = {
     "listings": LISTINGS,
     "captures": CAPTURES,
     "responses": RESPONSES,
+    "prompts": PROMPTS,
     "stores": STORES,
     "research_sessions": RESEARCH_SESSIONS,
     "keywords": KEYWORDS,

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-PROJECT_TABLES = ["products", "product_metrics", "listings", "captures", "responses", "stores", "research_sessions"]
+PROJECT_TABLES = ["products", "product_metrics", "listings", "captures", "responses", "prompts", "stores",
+                  "research_sessions"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:

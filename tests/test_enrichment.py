@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope import schemas, workspace
 from shelfscope.functions import text
-from shelfscope.operators import enrichment
+from shelfscope.operators import enrichment, replies
 from shelfscope.sources.tables import read_table
 from tests.test_scoring import products
 
@@ -112,3 +112,16 @@ def test_a_broken_run_goes_on_from_its_last_portion(spark):
     before = spark.read.schema(schemas.RESPONSES).parquet(store).count() if workspace.exists(spark, store) else 0
     replies = [r.response for r in run(False, "Score: 2").collect()]
     assert replies.count("Score: 1") == before < 24 and replies.count("Score: 2") == 24 - before
+
+
+def test_prompts_without_a_usable_reply_are_queued(spark):
+    # Made-up prompts and replies.
+    prompts = spark.createDataFrame([(1, "trend", None, f"p{i}", f"h{i}") for i in range(1, 5)] + [(1, "keywords", "", "p5", "h5")],
+                                    schemas.PROMPTS)
+    answers = [("h1", "no number", None), ("h1", "Score: 7", None), ("h2", "Score: 7", "timeout"), ("h2", "Error: score 5", None),
+               ("h3", "no number", None), ("h5", "no number", None), ("h9", "Score: 1", None)]
+    responses = spark.createDataFrame([(h, 1, "trend", "m", r, e, None) for h, r, e in answers], schemas.RESPONSES)
+    audited = replies.audit_replies(prompts, responses)
+    assert {r.prompt_hash: (r.attempts, r.outcome) for r in audited.collect()} == {
+        "h1": (2, "usable"), "h2": (2, "failed"), "h3": (1, "unscored"), "h4": (0, "unanswered"), "h5": (1, "usable")}
+    assert {r.prompt for r in replies.to_send_again(audited).collect()} == {"p2", "p3", "p4"}
