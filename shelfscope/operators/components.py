@@ -17,6 +17,8 @@ def connected(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame
     is a partial aggregate and a join, so a node with very many neighbours is
     reduced before it is shuffled, and its join can be split. Every round is
     written to ``work_dir`` and read back, so a lost executor costs one round.
+    The joins ask for a merge: packed in its file, even a long table of links
+    looks small enough to be sent whole to every task.
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = workspace.materialize(spark, pairs, workspace.sub(work_dir, "edges"))
@@ -24,9 +26,9 @@ def connected(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.where("b > a").join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
+        small = large.join(low.hint("merge"), "a")
         small = small.select("a", F.col("low").alias("b")).unionByName(
             small.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")).distinct()
         pairs = workspace.materialize(spark, small, workspace.sub(work_dir, f"round_{step}"))

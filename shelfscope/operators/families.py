@@ -14,6 +14,9 @@ square of the catalogue, and a popular item has thousands of titles. Instead:
 Sets of more than ``MOST_WORDS`` words would have too many cores. They, and the
 sets near them in size, are matched by their rarest words instead: linked sets
 share one of the few rarest words of each.
+
+All joins are of two large sides. They ask for a merge, since a table of words is many times larger in memory than
+its file, and Spark would take it for one that every task can be sent whole.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def core_links(sets: DataFrame) -> DataFrame:
     filed = sets.where(F.size("words") <= MOST_WORDS).select(
         "id", F.size("words").alias("n"), F.inline(cores(F.col("words"))))
     fewest = filed.groupBy("core").agg(F.min(F.struct("missing", "id")).alias("best"), F.count("*").alias("sets")).where("sets > 1")
-    return filed.join(fewest, "core").where(
+    return filed.join(fewest.hint("merge"), "core").where(
         (F.col("id") != F.col("best.id")) & (4 * (F.col("missing") + F.col("best.missing")) <= F.col("n") - F.col("missing"))).select(
         F.col("id").alias("a"), F.col("best.id").alias("b"))
 
@@ -64,13 +67,13 @@ def long_links(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between sets of which one at least has more than ``MOST_WORDS`` words."""
     near = sets.where(F.size("words") * 100 >= (MOST_WORDS + 1) * SHARED)
     rare = near.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("sets"))
-    ranked = near.select("id", "words", F.explode("words").alias("word")).join(rare, "word").groupBy("id", "words").agg(
+    ranked = near.select("id", "words", F.explode("words").alias("word")).join(rare.hint("merge"), "word").groupBy("id", "words").agg(
         F.array_sort(F.collect_list(F.struct("sets", "word")))["word"].alias("rarest"))
     n = F.size("words")
     first = ranked.select("id", "words", F.explode(F.slice("rarest", F.lit(1), n - F.ceil(n * SHARED / 100).cast("int") + 1)).alias("word"))
     other = first.select(F.col("id").alias("b"), F.col("words").alias("others"), "word")
     common, m = F.size(F.array_intersect("words", "others")), F.size("others")
-    return first.join(other, "word").where(
+    return first.join(other.hint("merge"), "word").where(
         (F.col("id") < F.col("b")) & (F.greatest(n, m) > MOST_WORDS) & (n * 100 >= m * SHARED) & (m * 100 >= n * SHARED)
         & (100 * common >= SHARED * (n + m - common))).select(F.col("id").alias("a"), "b").distinct()
 
@@ -85,8 +88,8 @@ def product_families(spark: SparkSession, products: DataFrame, work_dir: str) ->
     sets = workspace.materialize(spark, titled.where(F.size("words") > 0).groupBy("words").agg(F.min("id").alias("id")),
                                  workspace.sub(work_dir, "sets"))
     roots = connected(spark, core_links(sets).unionByName(long_links(sets)), workspace.sub(work_dir, "links"))
-    family = sets.join(roots, sets["id"] == roots["node"], "left").select("words", F.coalesce("root", "id").alias("family_id"))
-    return titled.join(family, "words", "left").select(
+    family = sets.join(roots.hint("merge"), sets["id"] == roots["node"], "left").select("words", F.coalesce("root", "id").alias("family_id"))
+    return titled.join(family.hint("merge"), "words", "left").select(
         F.col("id").alias("product_id"), F.coalesce("family_id", "id").alias("family_id"))
 
 

@@ -68,3 +68,14 @@ def test_price_gaps(spark):
 def test_no_products(spark):
     catalog = products(spark, [(1, "eBay", 10, None, None, "x", None)]).where("false")
     assert found(spark, catalog) == {}
+
+
+def test_no_join_sends_a_table_whole(spark):
+    titles = ["Oak Lamp", "lamp oak", " ".join(f"w{k}" for k in range(20)), " ".join(f"w{k}" for k in range(1, 20))]
+    catalog = products(spark, [(i, "eBay", 10 + i, None, None, t, None) for i, t in enumerate(titles)])
+    work = workspace.new_run_dir(spark, "test_joins")
+    found = families.product_families(spark, catalog, work)
+    sets = spark.read.parquet(workspace.sub(work, "sets"))
+    for frame in (found, families.core_links(sets), families.long_links(sets)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
