@@ -99,7 +99,7 @@ def price_gaps(products: DataFrame, families: DataFrame) -> DataFrame:
     Only prices above 0 count. Currencies are upper-cased, and NULL counts as USD; platforms are lower-cased. Of equal
     offers the platform first in code point order is named. Families without a gap are left out.
     """
-    offers = (products.where("price > 0").join(families, products["id"] == families["product_id"])
+    offers = (products.where("price > 0").join(families.hint("merge"), products["id"] == families["product_id"])
               .groupBy("family_id", F.upper(F.coalesce("currency", F.lit(config.DEFAULT_CURRENCY))).alias("currency"),
                        F.lower("platform").alias("platform")).agg(F.min("price").alias("price")))
     ends = offers.groupBy("family_id", "currency").agg(

@@ -76,6 +76,6 @@ def test_no_join_sends_a_table_whole(spark):
     work = workspace.new_run_dir(spark, "test_joins")
     found = families.product_families(spark, catalog, work)
     sets = spark.read.parquet(workspace.sub(work, "sets"))
-    for frame in (found, families.core_links(sets), families.long_links(sets)):
+    for frame in (found, families.price_gaps(catalog, found), families.core_links(sets), families.long_links(sets)):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
