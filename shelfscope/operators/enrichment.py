@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import time
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterator
 
@@ -102,31 +103,31 @@ def batch_generate(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_p
                    in_flight: int = config.CALLS_IN_FLIGHT, per_task: int = config.CALLS_PER_TASK) -> DataFrame:
     """Replies for every prompt row, calling ``fn`` once per distinct prompt without a stored success.
 
-    New replies are written before anything reads them. The reply store at
-    ``store_path`` (the ``responses`` layout) then gets one row for every
-    product and task that a reply answers, so products that share a prompt are
-    all served by one call. The result is every prompt row joined to its
-    newest stored reply: ``product_id, task, prompt_hash, response, error,
+    The reply store at ``store_path`` (the ``responses`` layout) gets one row
+    for every product and task that a reply answers, so products that share a
+    prompt are all served by one call. The result is every prompt row joined to
+    its newest stored reply: ``product_id, task, prompt_hash, response, error,
     answered_at``.
 
     ``parallelism`` tasks (default: the shuffle partitions) call the model at a time, each with up to ``in_flight``
     calls open, so ``fn`` must be safe to call from several threads. Prompts go out in portions of at most about
     ``per_task`` a task, and each portion's replies are stored before the next one starts. A lost task repeats its
-    share of one portion, and a run that broke off goes on from its last one.
+    share of one portion, and a run that broke off goes on from its last one. The prompts are written down by portion
+    first, so a portion reads its own prompts only, and neither the others nor the store. After one that took less than
+    ``config.SHORT_PORTION_SECONDS`` the next is twice as large, so that a fast model need not wait for the storing.
     """
     n = parallelism or int(spark.conf.get("spark.sql.shuffle.partitions"))
     _ship(fn)
-    stored = _stored_replies(spark, store_path)
-    open_prompts = prompts.select("prompt_hash").distinct().join(successful(stored), "prompt_hash", "left_anti").count()
-    portions = max(1, -(-open_prompts // (n * per_task)))
-    for k in range(portions):
-        part = prompts.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(portions)) == k) if portions > 1 else prompts
-        _store_replies(spark, part, fn, store_path, options, n, in_flight)
-    replies = _stored_replies(spark, store_path)
-    best = replies.groupBy("prompt_hash").agg(
-        F.max(F.struct((F.col("response").isNotNull() & F.col("error").isNull()).alias("ok"),
-                       "answered_at", "response", "error")).alias("r"))
-    return prompts.select("product_id", "task", "prompt_hash").join(best, "prompt_hash", "left").select(
+    run = workspace.new_run_dir(spark, "replies")
+    prompts = workspace.materialize(spark, prompts.select("prompt_hash", "product_id", "task", "system", "prompt"),
+                                    workspace.sub(run, "prompts"))
+    answered = successful(_stored_replies(spark, store_path)).select("prompt_hash")
+    waiting = prompts.select("prompt_hash").distinct().join(answered.hint("merge"), "prompt_hash", "left_anti").count()
+    if waiting:
+        _call_in_portions(spark, prompts, fn, store_path, options, n, in_flight, -(-waiting // (n * per_task)), run)
+    _serve_others(spark, prompts, store_path, run)
+    best = _newest(_stored_replies(spark, store_path), ["response", "error"])
+    return prompts.select("product_id", "task", "prompt_hash").join(best.hint("merge"), "prompt_hash", "left").select(
         "product_id", "task", "prompt_hash", F.col("r.response").alias("response"), F.col("r.error").alias("error"),
         F.col("r.answered_at").alias("answered_at"))
 
@@ -136,24 +137,45 @@ def _stored_replies(spark: SparkSession, store_path: str) -> DataFrame:
         spark.createDataFrame([], schemas.RESPONSES)
 
 
-def _store_replies(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_path: str, options: dict, tasks: int,
-                   in_flight: int) -> None:
-    """Call the model for what the store lacks, and store a reply for every product and task of ``prompts``."""
-    stored = _stored_replies(spark, store_path)
-    todo = (prompts.dropDuplicates(["prompt_hash"])
-            .join(successful(stored).select("prompt_hash"), "prompt_hash", "left_anti"))
-    called = (todo.select("prompt_hash", "product_id", "task", "system", "prompt").repartition(tasks, "prompt_hash")
-              .mapInPandas(_call_model(fn, options, str(options.get("model", "")), in_flight), schemas.RESPONSES))
-    called = workspace.materialize(spark, called, workspace.sub(workspace.new_run_dir(spark, "replies"), "called"))
-    reply = ["model", "response", "error", "answered_at"]
-    known = successful(stored).groupBy("prompt_hash").agg(F.max_by(F.struct(*reply), "answered_at").alias("r"))
-    answers = called.select("prompt_hash", F.struct(*reply).alias("r")).unionByName(known)
-    asked = prompts.select("product_id", "task", "prompt_hash").distinct()
-    served = successful(stored).select("product_id", "task", "prompt_hash")
-    fresh = (asked.join(served, ["product_id", "task", "prompt_hash"], "left_anti").join(answers, "prompt_hash")
-             .select("prompt_hash", "product_id", "task", "r.*"))
-    fresh = workspace.materialize(spark, fresh.select(*[f.name for f in schemas.RESPONSES]),
-                                  workspace.sub(workspace.new_run_dir(spark, "replies"), "fresh"))
+def _newest(replies: DataFrame, columns: list[str]) -> DataFrame:
+    """Per prompt its newest reply ``r``, a successful one if there is any."""
+    ok = F.col("response").isNotNull() & F.col("error").isNull()
+    return replies.groupBy("prompt_hash").agg(F.max(F.struct(ok.alias("ok"), "answered_at", *columns)).alias("r"))
+
+
+def _call_in_portions(spark: SparkSession, prompts: DataFrame, fn: ModelFn, store_path: str, options: dict, tasks: int,
+                      in_flight: int, portions: int, run: str) -> None:
+    """Call the model once for each distinct prompt that the store lacks; the reply is stored for one of its products."""
+    answered = successful(_stored_replies(spark, store_path)).select("prompt_hash")
+    todo = (prompts.dropDuplicates(["prompt_hash"]).join(answered.hint("merge"), "prompt_hash", "left_anti")
+            .withColumn("portion", F.pmod(F.xxhash64("prompt_hash"), F.lit(portions))))
+    path = workspace.sub(run, "called")
+    todo.repartition("portion").write.partitionBy("portion").parquet(path)
+    parts = [part for k in range(portions) if workspace.exists(spark, part := workspace.sub(path, f"portion={k}"))]
+    at_once = 1
+    while parts:
+        started = time.monotonic()
+        called = (spark.read.schema(prompts.schema).parquet(*parts[:at_once]).repartition(tasks, "prompt_hash")
+                  .mapInPandas(_call_model(fn, options, str(options.get("model", "")), in_flight), schemas.RESPONSES))
+        # Few files, however many tasks.
+        called.hint("rebalance").write.mode("append").parquet(store_path)
+        parts = parts[at_once:]
+        if time.monotonic() - started < config.SHORT_PORTION_SECONDS:
+            at_once *= 2
+
+
+def _serve_others(spark: SparkSession, prompts: DataFrame, store_path: str, run: str) -> None:
+    """Store the replies to ``prompts`` for every further product and task that asked the same."""
+    stored, key = _stored_replies(spark, store_path), ["prompt_hash", "product_id", "task"]
+    served = successful(stored).select(*key)
+    if workspace.exists(spark, workspace.sub(run, "called")):
+        served = served.unionByName(spark.read.schema(prompts.schema).parquet(workspace.sub(run, "called")).select(*key))
+    asked = prompts.select(*key).distinct().alias("asked")
+    same = [F.col(f"asked.{c}").eqNullSafe(F.col(f"served.{c}")) for c in key]
+    others = asked.join(served.alias("served").hint("merge"), same, "left_anti")
+    fresh = others.join(_newest(stored, ["model", "response", "error"]).hint("merge"), "prompt_hash").select(
+        "prompt_hash", "product_id", "task", "r.*")
+    fresh = workspace.materialize(spark, fresh.select(*[f.name for f in schemas.RESPONSES]), workspace.sub(run, "fresh"))
     fresh.write.mode("append").parquet(store_path)
 
 

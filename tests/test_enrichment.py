@@ -114,6 +114,19 @@ def test_a_broken_run_goes_on_from_its_last_portion(spark):
     assert replies.count("Score: 1") == before < 24 and replies.count("Score: 2") == 24 - before
 
 
+def test_portions_do_not_render_the_prompts_again(spark):
+    p = products(spark, [(i, "eBay", 10, 5, 1, f"Mug {i}", "Kitchen") for i in range(12)])
+    rendered = spark.sparkContext.accumulator(0)
+
+    def seen(prompt):
+        rendered.add(1)
+        return prompt
+    prompts = enrichment.build_prompts(p, tasks=["trend"]).withColumn("prompt", F.udf(seen, "string")("prompt"))
+    store = workspace.sub(workspace.new_run_dir(spark, "test_rendered"), "responses")
+    rows = enrichment.batch_generate(spark, prompts, fake_model, store, parallelism=1, per_task=1).collect()
+    assert len(rows) == 12 and all(r.response for r in rows) and rendered.value == 12
+
+
 def test_prompts_without_a_usable_reply_are_queued(spark):
     # Made-up prompts and replies.
     prompts = spark.createDataFrame([(1, "trend", None, f"p{i}", f"h{i}") for i in range(1, 5)] + [(1, "keywords", "", "p5", "h5")],
