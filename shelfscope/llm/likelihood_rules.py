@@ -4,9 +4,9 @@ Two multinomial distributions over hashed tokens and token pairs are counted:
 one from trusted documents, one from the whole corpus. A document's score is
 the mean, over its n-grams, of the logarithm of how much likelier the trusted
 distribution makes them. Documents below a threshold go; no document is drawn by
-chance. The threshold follows from the scores of trusted documents that took no
-part in the counts: it lies as far below the score that all but a few of them
-reach as that one lies below their median.
+chance. The threshold follows from the scores of all trusted documents, each
+against the counts without its own n-grams: it lies as far below the score that
+all but a few of them reach as that one lies below their median.
 
 Both distributions have a fixed number of buckets, so the model that goes to
 every task has a fixed size, however large the corpus.
@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from shelfscope.llm.textbytes import BASE, Hasher, mix, returning_memory, slices, text_buffer
 
 BUCKET_BITS = 16
-# Trusted documents that are read, drawn by a hash of their id; every fifth of them only sets the threshold.
-TRUSTED = 200_000
 # Share of trusted documents below the score that the threshold is measured from.
 LOW = 0.002
 # Added to every count, so that no bucket is impossible.
@@ -144,16 +142,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "raw", "trusted"])
 
 
-def learn_ratio(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED) -> tuple[np.ndarray, float]:
+def learn_ratio(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, float]:
     """Log-likelihood ratio per bucket, and the threshold of the mean ratio.
 
-    Counts all of ``docs``, and at most ``most`` documents of ``trusted`` (``doc_id``). Without any of them, all
-    ratios are 0 and every document reaches the threshold.
+    Counts all of ``docs``, and all of them that ``trusted`` (``doc_id``) names. Without any of these, all ratios are 0
+    and every document reaches the threshold.
     """
-    drawn = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id")).distinct()
-    drawn = drawn.orderBy(F.xxhash64("id"), "id").limit(most).withColumn("apart", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0)
-    read = docs.select("text", F.col("doc_id").cast("long").alias("id")).join(F.broadcast(drawn), "id", "left")
-    counted = read.select("text", F.coalesce(~F.col("apart"), F.lit(False)).alias("trusted")).mapInArrow(
+    ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id")).distinct()
+    texts = docs.select("text", F.col("doc_id").cast("long").alias("id"))
+    counted = texts.join(ids.withColumn("trusted", F.lit(True)), "id", "left").select(
+        "text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
         returning_memory(_count), "bucket long, raw long, trusted long")
     sums = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toArrow()
     counts = np.full((2, 1 << BUCKET_BITS), PRIOR)
@@ -162,7 +160,6 @@ def learn_ratio(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED) -> tup
     if not sums.num_rows or not sum(sums.column("trusted").to_pylist()):
         return np.zeros(1 << BUCKET_BITS), 0.0
     raw, target = np.log(counts / counts.sum(axis=1, keepdims=True))
-    ratio = target - raw
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -170,11 +167,20 @@ def learn_ratio(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED) -> tup
             data, starts = text_buffer(batch.column(0))
             for _, _, part, at in slices(data, starts):
                 hasher.load(part)
-                yield pa.RecordBatch.from_arrays([pa.array(mean_ratio(ratio, part, at, hasher))], ["score"])
-    apart = docs.select("text", F.col("doc_id").cast("long").alias("id")).join(F.broadcast(drawn.where("apart")), "id", "left_semi")
-    low, middle = apart.where("text <> ''").select("text").mapInArrow(returning_memory(score), "score double").agg(
+                yield pa.RecordBatch.from_arrays([pa.array(_ratio_without(counts[1], raw, part, at, hasher))], ["score"])
+    low, middle = texts.where("text <> ''").join(ids, "id", "left_semi").select("text").mapInArrow(
+        returning_memory(score), "score double").agg(
         F.percentile_approx("score", F.array(F.lit(LOW), F.lit(0.5)), 10_000)).first()[0] or (0.0, 0.0)
-    return ratio, 2 * low - middle
+    return target - raw, 2 * low - middle
+
+
+def _ratio_without(trusted: np.ndarray, raw: np.ndarray, data: np.ndarray, starts: np.ndarray, hasher: Hasher) -> np.ndarray:
+    """Per trusted text: its mean ratio, had its own n-grams not been counted as trusted. ``raw`` is a logarithm."""
+    bucket, text = grams(data, starts, hasher)
+    size = np.bincount(text, minlength=len(starts) - 1)
+    _, place, own = np.unique((text << BUCKET_BITS) | bucket, return_inverse=True, return_counts=True)
+    ratio = np.log((trusted[bucket] - own[place]) / (trusted.sum() - size[text])) - raw[bucket]
+    return np.bincount(text, ratio, len(size)) / np.maximum(size, 1)
 
 
 def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ import random
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope import workspace
 from shelfscope.llm import likelihood_rules, merkle, turn_repair
+from shelfscope.llm.textbytes import Hasher
 
 TURNS = "conv_id long, turn long, role string, text string, n int, cost string"
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, tree int, level string"
@@ -125,6 +127,20 @@ def test_text_unlike_the_trusted_is_rejected(spark):
     assert all(r.kept == (r.doc_id < 600) for r in rows)
 
 
+def test_every_trusted_text_counts(spark):
+    texts = [f"plain{i} words{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, None, None, 0, 1, "") for i, t in enumerate(texts)], DOCS)
+    ratio, threshold = likelihood_rules.learn_ratio(docs, docs.where("doc_id < 30").select("doc_id"))
+    hasher = Hasher()
+    for i, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        hasher.load(data)
+        score = likelihood_rules.mean_ratio(ratio, data, np.array([0, len(data)]), hasher)[0]
+        assert (score > 0) == (i < 30), text
+    # Without its own n-grams, a trusted text here is as unlikely as any other.
+    assert threshold < 0
+
+
 def plain_manifest(rows):
     """Each row's leaf, subtree root, root and siblings, from lists of digests."""
     def h(*parts):
