@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from shelfscope.llm.textbytes import BASE, Hasher, mix, returning_memory, slices, text_buffer
 
 BUCKET_BITS = 16
+# Up to so many ids of trusted documents go to every task; for more, the texts are shuffled instead. The result is the same.
+SENT_IDS = 2_000_000
 # Share of trusted documents below the score that the threshold is measured from.
 LOW = 0.002
 # Added to every count, so that no bucket is impossible.
@@ -148,9 +150,11 @@ def learn_ratio(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, float]
     Counts all of ``docs``, and all of them that ``trusted`` (``doc_id``) names. Without any of these, all ratios are 0
     and every document reaches the threshold.
     """
-    ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id")).distinct()
+    ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id")).distinct().withColumn("trusted", F.lit(True))
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
     texts = docs.select("text", F.col("doc_id").cast("long").alias("id"))
-    counted = texts.join(ids.withColumn("trusted", F.lit(True)), "id", "left").select(
+    counted = texts.join(ids, "id", "left").select(
         "text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(
         returning_memory(_count), "bucket long, raw long, trusted long")
     sums = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toArrow()
